@@ -65,3 +65,11 @@ def floor_time(t: Column | str, seconds: int) -> Column:
 def shift_micros(t: Column | str, micros: int) -> Column:
     """``t`` plus a fixed number of microseconds (may be negative)."""
     return _col(t) + F.expr(f"make_dt_interval(0, 0, 0, {micros / _MICROS_PER_SECOND:.6f})")
+
+
+def from_epoch_micros(us: Column | str) -> Column:
+    """TIMESTAMP_NTZ from microseconds since 1970-01-01 00:00:00, zone free."""
+    us = _col(us).cast("long")
+    days = F.floor(us / F.lit(_MICROS_PER_DAY)).cast("long")
+    rest = ((us - days * F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return EPOCH_NTZ + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)

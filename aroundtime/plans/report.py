@@ -185,7 +185,8 @@ def pivot_columns(code_counts: DataFrame, windows: Sequence[str]) -> DataFrame:
 
 
 def discover_keys(code_counts: DataFrame, windows: Sequence[str]) -> dict[str, list[tuple[str, str]]]:
-    """Per family, the sorted (window, value) pairs seen for some order."""
+    """Per family, the (window, value) pairs seen for some order, sorted by
+    key name ``<window>_<value>``."""
     rows = (
         pivot_entries(code_counts, windows)
         .select("window", "family", "value")
@@ -195,9 +196,8 @@ def discover_keys(code_counts: DataFrame, windows: Sequence[str]) -> dict[str, l
     )
     if len(rows) > MAX_PIVOT_KEYS:
         raise PivotKeyError(f"more than {MAX_PIVOT_KEYS} pivot keys; pass the codes explicitly")
-    order = {w: i for i, w in enumerate(windows)}
     keys: dict[str, list[tuple[str, str]]] = {fam: [] for fam in FAMILIES}
-    for r in sorted(rows, key=lambda r: (order[r["window"]], r["value"])):
+    for r in sorted(rows, key=lambda r: _key_name(r["window"], r["value"])):
         keys[r["family"]].append((r["window"], r["value"]))
     return keys
 
