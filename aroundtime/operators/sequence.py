@@ -41,13 +41,17 @@ class Running:
     ``kind`` is ``max``, ``min`` or ``sum`` (over all rows up to and including
     the current one, or before it when ``inclusive`` is False), or ``prev``:
     the previous row's value wrapped as ``struct(v)``, NULL for the first row
-    of a key, so that a NULL value and a missing row stay apart.
+    of a key, so that a NULL value and a missing row stay apart. With
+    ``reverse`` the rows are walked in descending order (time and
+    ``tiebreak`` descending), so ``min`` gives the least value at or after a
+    row and ``prev`` the next row's value.
     """
 
     name: str
     kind: str
     expr: Column
     inclusive: bool = True
+    reverse: bool = False
 
     def __post_init__(self):
         if self.kind not in ("max", "min", "sum", "prev"):
@@ -60,18 +64,21 @@ def running_window(
     time_col: str,
     specs: Sequence[Running],
     tiebreak: Sequence[str] = (),
+    peers: Sequence[str] = (),
     reverse: bool = False,
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Add running columns to ``df``, ordered by ``time_col`` then ``tiebreak``.
+    """Add running columns to ``df``, ordered by ``time_col``, then ``peers``
+    (always ascending) and ``tiebreak`` (descending for reversed specs).
 
-    Rows are ordered ascending (descending when ``reverse``) within each key;
-    rows with a NULL ``time_col`` are dropped. Keys may be NULL; NULL keys form
-    one group, as in ``Window.partitionBy``.
+    ``reverse`` reverses every spec. Rows with a NULL ``time_col`` are
+    dropped. Keys may be NULL; NULL keys form one group, as in
+    ``Window.partitionBy``. Specs in both directions share one shuffle: the
+    data and its carry rows are exchanged once and sorted per direction.
     """
     keys = list(keys)
+    specs = [Running(s.name, s.kind, s.expr, s.inclusive, s.reverse or reverse) for s in specs]
     width = bucket_seconds * 1_000_000
-    order_cols = [time_col, *tiebreak]
     data = (
         df.where(F.col(time_col).isNotNull())
         .withColumn("_rw_b", F.floor(epoch_micros(time_col) / F.lit(width)).cast("long"))
@@ -83,42 +90,46 @@ def running_window(
         )
     )
 
-    order_key = F.struct(*[F.col(c) for c in order_cols])
-    last_of = F.min_by if reverse else F.max_by
+    order_key = F.struct(*[F.col(c) for c in [time_col, *tiebreak]])
     summary_aggs = []
     for s in specs:
         v = F.col(f"_rw_v_{s.name}")
         if s.kind == "prev":
+            last_of = F.min_by if s.reverse else F.max_by
             summary_aggs.append(last_of(v, order_key).alias(s.name))
         else:
             summary_aggs.append(_AGG[s.kind](v).alias(s.name))
     summary = data.groupBy(*keys, "_rw_b").agg(*summary_aggs)
 
-    bucket_order = F.col("_rw_b").desc() if reverse else F.col("_rw_b").asc()
-    by_bucket = Window.partitionBy(*keys).orderBy(bucket_order)
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for s in specs:
+        by_bucket = Window.partitionBy(*keys).orderBy(F.col("_rw_b").desc() if s.reverse else F.col("_rw_b"))
         if s.kind == "prev":
-            carry_cols.append(F.lag(s.name).over(by_bucket).alias(f"_rw_v_{s.name}"))
+            carry_cols.append(F.lag(s.name).over(by_bucket).alias(f"_rw_c_{s.name}"))
         else:
-            carry_cols.append(_AGG[s.kind](s.name).over(earlier).alias(f"_rw_v_{s.name}"))
+            earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+            carry_cols.append(_AGG[s.kind](s.name).over(earlier).alias(f"_rw_c_{s.name}"))
     carry = summary.select(*keys, "_rw_b", *carry_cols, F.lit(True).alias("_rw_carry"))
 
     rows = data.withColumn("_rw_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
-    direction = (lambda c: F.col(c).desc()) if reverse else (lambda c: F.col(c).asc())
-    in_bucket = Window.partitionBy(*keys, "_rw_b").orderBy(
-        F.col("_rw_carry").desc(), *[direction(c) for c in order_cols]
-    )
     outs = {}
     for s in specs:
-        v = F.col(f"_rw_v_{s.name}")
+        direction = (lambda c: F.col(c).desc()) if s.reverse else (lambda c: F.col(c).asc())
+        in_bucket = Window.partitionBy(*keys, "_rw_b").orderBy(
+            F.col("_rw_carry").desc(),
+            direction(time_col),
+            *[F.col(c).asc() for c in peers],
+            *[direction(c) for c in tiebreak],
+        )
+        # The carry row holds the history before the bucket (in this spec's
+        # direction); real rows hold their own value.
+        v = F.when(F.col("_rw_carry"), F.col(f"_rw_c_{s.name}")).otherwise(F.col(f"_rw_v_{s.name}"))
         if s.kind == "prev":
             outs[s.name] = F.lag(v).over(in_bucket)
         else:
             frame = in_bucket.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
             outs[s.name] = _AGG[s.kind](v).over(frame)
-    helper = ["_rw_b", "_rw_carry", *[f"_rw_v_{s.name}" for s in specs]]
+    helper = ["_rw_b", "_rw_carry", *[f"_rw_v_{s.name}" for s in specs], *[f"_rw_c_{s.name}" for s in specs]]
     return rows.withColumns(outs).where(~F.col("_rw_carry")).drop(*helper)
 
 

@@ -95,34 +95,39 @@ def asof_join(
     match_null_keys: bool = True,
     bucket_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """For each anchor, the nearest event time at or before (``backward``) or
-    at or after (``forward``) the anchor time, with per-time aggregates.
+    """For each anchor, the nearest event time at or before (``backward``),
+    at or after (``forward``) the anchor time, or both (``both``), with
+    per-time aggregates of the events.
 
     Events are first grouped by (key, time); ``values`` are aggregate
     expressions over the events sharing that time (for example a count of
     tied rows, or ``min_by(status, seq)`` to break ties by sequence). The
-    result has one row per anchor with a non-NULL time: ``anchor_id``,
-    ``match_time`` (NULL when no event qualifies) and one column per value.
-    Equality counts on both sides; there is no distance limit.
+    result has one row per anchor with a non-NULL time: ``anchor_id`` and a
+    struct column ``backward`` and/or ``forward`` holding ``match_time``
+    (NULL when no event qualifies) and one field per value. Equality counts
+    on both sides; there is no distance limit. ``both`` shares one shuffle
+    between the two directions.
 
     Anchors with a NULL time, and with ``match_null_keys=False`` a NULL key,
     are left out; callers left-join the result to their anchors.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError("direction must be 'backward' or 'forward'")
+    if direction not in ("backward", "forward", "both"):
+        raise ValueError("direction must be 'backward', 'forward' or 'both'")
     values = dict(values or {})
-    backward = direction == "backward"
     ev = with_key(events.where(F.col(event_time).isNotNull()), event_key, "_aj", match_null_keys)
-    ev = ev.groupBy("_aj_k", "_aj_kn", F.col(event_time).alias("_aj_t")).agg(
-        *[expr.alias(name) for name, expr in values.items()]
-    ) if values else ev.select("_aj_k", "_aj_kn", F.col(event_time).alias("_aj_t")).distinct()
-    # Sort position among rows with equal time: events must be seen before
-    # the anchor in the direction of travel, so "at or before" includes them.
+    grouped = ev.groupBy("_aj_k", "_aj_kn", F.col(event_time).alias("_aj_t"))
+    ev = (
+        grouped.agg(*[expr.alias(name) for name, expr in values.items()])
+        if values
+        else grouped.agg(F.count(F.lit(1)).alias("_aj_n")).drop("_aj_n")
+    )
+    # Events sort before anchors at equal time in both directions, so "at or
+    # before" and "at or after" both include them.
     ev = ev.select(
         "_aj_k",
         "_aj_kn",
         "_aj_t",
-        F.lit(0 if backward else 1).alias("_aj_kind"),
+        F.lit(0).alias("_aj_kind"),
         F.lit(None).cast(anchors.schema[anchor_id].dataType).alias("_aj_id"),
         F.struct(F.col("_aj_t").alias("match_time"), *[F.col(n) for n in values]).alias("_aj_v"),
     )
@@ -131,21 +136,25 @@ def asof_join(
         "_aj_k",
         "_aj_kn",
         F.col(anchor_time).alias("_aj_t"),
-        F.lit(1 if backward else 0).alias("_aj_kind"),
+        F.lit(1).alias("_aj_kind"),
         F.col(anchor_id).alias("_aj_id"),
         F.lit(None).cast(ev.schema["_aj_v"].dataType).alias("_aj_v"),
     )
+    specs = []
+    if direction in ("backward", "both"):
+        specs.append(Running("backward", "max", F.col("_aj_v")))
+    if direction in ("forward", "both"):
+        specs.append(Running("forward", "min", F.col("_aj_v"), reverse=True))
     carried = running_window(
         ev.unionByName(an),
         keys=["_aj_k", "_aj_kn"],
         time_col="_aj_t",
-        tiebreak=["_aj_kind"],
-        specs=[Running("_aj_m", "max" if backward else "min", F.col("_aj_v"))],
-        reverse=not backward,
+        peers=["_aj_kind"],
+        specs=specs,
         bucket_seconds=bucket_seconds,
     )
-    return carried.where(F.col("_aj_kind") == (1 if backward else 0)).select(
-        F.col("_aj_id").alias(anchor_id), "_aj_m.*"
+    return carried.where(F.col("_aj_kind") == 1).select(
+        F.col("_aj_id").alias(anchor_id), *[s.name for s in specs]
     )
 
 

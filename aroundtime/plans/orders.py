@@ -258,14 +258,14 @@ def order_offline_within_hour_job(spark: SparkSession, data_dir: str) -> DataFra
         event_time="creation_time",
         direction="forward",
     )
-    joined = anchors.join(first, "order_id", "left")
-    within = F.col("match_time").isNotNull() & (
-        micros_between("order_creation_time", "match_time") <= F.lit(HOUR_US)
+    joined = anchors.join(first.select("order_id", F.col("forward.match_time").alias("_first")), "order_id", "left")
+    within = F.col("_first").isNotNull() & (
+        micros_between("order_creation_time", "_first") <= F.lit(HOUR_US)
     )
     return joined.select(
         "order_id",
         F.coalesce(within, F.lit(False)).alias("went_offline"),
-        F.when(within, F.col("match_time")).alias("first_offline_at"),
+        F.when(within, F.col("_first")).alias("first_offline_at"),
     )
 
 

@@ -29,7 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import NO_ERROR_LABEL, UNKNOWN_STATUS, code_text
-from aroundtime.operators.pivot import check_clashes, counts_map, zero_counts_map, MAX_PIVOT_KEYS, PivotKeyError
+from aroundtime.operators.pivot import (
+    MAX_PIVOT_KEYS,
+    PivotKeyError,
+    check_clashes,
+    counts_map_sql,
+    sql_string,
+    zero_counts_map,
+)
 from aroundtime.operators.sequence import Running, running_window
 from aroundtime.operators.temporal import MINUTE_US, asof_join, interval_join
 from aroundtime.sources.tables import load_dataset, read_table
@@ -49,8 +56,10 @@ class OrderKeyError(ValueError):
 
 
 def distinct_orders(dispatches: DataFrame) -> DataFrame:
-    """One row per order_id; exported copies of an order are identical."""
-    return dispatches.dropDuplicates(["order_id"])
+    """One row per order: exported copies of an order are identical, so the
+    distinct rows are the orders (a hash aggregation with map-side partial
+    aggregation). ``check_order_key`` verifies the assumption."""
+    return dispatches.distinct()
 
 
 def order_anchors(orders: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def order_anchors(orders: DataFrame) -> DataFrame:
     The heavy joins carry only these three columns; wide order columns such as
     free-text notes join back once, at the end.
     """
-    return orders.select(*ANCHOR_COLUMNS).dropDuplicates(["order_id"])
+    return orders.select(*ANCHOR_COLUMNS).distinct()
 
 
 def check_order_key(dispatches: DataFrame) -> None:
@@ -242,10 +251,9 @@ def window_counts(
     maps = {}
     for fam in FAMILIES:
         entries = {
-            _key_name(w, v): F.sum(F.when(F.col(f"_{fam}") == F.lit(v), F.col(f"_n_{w}")))
-            for w, v in keys.get(fam, [])
+            _key_name(w, v): f"sum(if(_{fam} = {sql_string(v)}, _n_{w}, NULL))" for w, v in keys.get(fam, [])
         }
-        maps[f"{fam}_counts"] = counts_map(entries)
+        maps[f"{fam}_counts"] = counts_map_sql(entries)
     out = code_counts.groupBy("order_id").agg(
         *[F.sum(f"_n_{w}").cast("long").alias(f"polls_{w}") for w in names],
         *[m.alias(name) for name, m in maps.items()],
@@ -266,18 +274,14 @@ def nearest_polls(anchors: DataFrame, polls: DataFrame, match_null_keys: bool =
         values={"ties": F.count(F.lit(1))},
         match_null_keys=match_null_keys,
     )
-    a = anchors.select(*ANCHOR_COLUMNS)
-    back = asof_join(a, ev, direction="backward", **common).select(
+    both = asof_join(anchors.select(*ANCHOR_COLUMNS), ev, direction="both", **common)
+    return both.select(
         "order_id",
-        F.col("match_time").alias("prev_poll_time"),
-        F.coalesce(F.col("ties"), F.lit(0)).cast("long").alias("prev_ties"),
+        F.col("backward.match_time").alias("prev_poll_time"),
+        F.coalesce(F.col("backward.ties"), F.lit(0)).cast("long").alias("prev_ties"),
+        F.col("forward.match_time").alias("next_poll_time"),
+        F.coalesce(F.col("forward.ties"), F.lit(0)).cast("long").alias("next_ties"),
     )
-    fwd = asof_join(a, ev, direction="forward", **common).select(
-        "order_id",
-        F.col("match_time").alias("next_poll_time"),
-        F.coalesce(F.col("ties"), F.lit(0)).cast("long").alias("next_ties"),
-    )
-    return back.join(fwd, "order_id", "full")
 
 
 def _status_values(tiebreak: Column, extra: Mapping[str, Column] | None = None) -> dict[str, Column]:
@@ -321,13 +325,14 @@ def latest_status(
         values=_status_values(F.col("_c_tie"), {k: F.col(k) for k in extra}),
         match_null_keys=match_null_keys,
     )
+    d = direction
     return got.select(
         "order_id",
-        F.col("match_time").alias("status_time"),
-        F.col("pick.status").alias("status"),
-        "tied_rows",
-        "distinct_statuses",
-        *[F.col(f"pick.{k}").alias(k) for k in extra],
+        F.col(f"{d}.match_time").alias("status_time"),
+        F.col(f"{d}.pick.status").alias("status"),
+        F.col(f"{d}.tied_rows").alias("tied_rows"),
+        F.col(f"{d}.distinct_statuses").alias("distinct_statuses"),
+        *[F.col(f"{d}.pick.{k}").alias(k) for k in extra],
     )
 
 
@@ -383,7 +388,7 @@ def order_context_report(
     rows at exactly the previous and next poll time (1 when there is none), as
     a job that joined on every tied poll would.
     """
-    anchors = order_anchors(orders)
+    anchors = orders.select(*ANCHOR_COLUMNS)
     counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys)
     near = nearest_polls(anchors, polls, match_null_keys)
     latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak).select(
