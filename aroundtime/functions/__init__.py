@@ -1,7 +1,7 @@
 """Column expressions shared by the operators and jobs."""
 
 from aroundtime.functions.timecols import (
-    EPOCH_NTZ,
+    epoch_ntz,
     epoch_micros,
     floor_time,
     micros_between,
@@ -16,7 +16,7 @@ from aroundtime.functions.labels import (
 )
 
 __all__ = [
-    "EPOCH_NTZ",
+    "epoch_ntz",
     "epoch_micros",
     "floor_time",
     "micros_between",

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def epoch_ntz() -> Column:
+    """The literal TIMESTAMP_NTZ '1970-01-01 00:00:00'."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
@@ -31,7 +33,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(t: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of an NTZ timestamp."""
-    return micros_between(EPOCH_NTZ, t)
+    return micros_between(epoch_ntz(), t)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
@@ -59,7 +61,7 @@ def floor_time(t: Column | str, seconds: int) -> Column:
     rest = ((floored - days.cast("long") * F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_SECOND)).cast(
         "decimal(18,6)"
     )
-    return EPOCH_NTZ + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
+    return epoch_ntz() + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
 
 
 def shift_micros(t: Column | str, micros: int) -> Column:
@@ -72,4 +74,4 @@ def from_epoch_micros(us: Column | str) -> Column:
     us = _col(us).cast("long")
     days = F.floor(us / F.lit(_MICROS_PER_DAY)).cast("long")
     rest = ((us - days * F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_SECOND)).cast("decimal(18,6)")
-    return EPOCH_NTZ + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)
+    return epoch_ntz() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)
