@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from aroundtime.config import ship_by_value
 from aroundtime.functions.timecols import epoch_micros, floor_time, from_epoch_micros, micros_between
@@ -178,11 +178,10 @@ def read_late_poll_drop(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_STATE = StructType.fromDDL(
-    "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, polls ARRAY<BIGINT>, errors ARRAY<BIGINT>"
-)
-SESSION_OUT = StructType.fromDDL(
-    "device_id STRING, start_us BIGINT, end_us BIGINT, polls BIGINT, error_polls BIGINT"
+SESSION_STATE = StructType([StructField(n, ArrayType(LongType())) for n in ("starts", "ends", "polls", "errors")])
+SESSION_OUT = StructType(
+    [StructField("device_id", StringType())]
+    + [StructField(n, LongType()) for n in ("start_us", "end_us", "polls", "error_polls")]
 )
 
 
