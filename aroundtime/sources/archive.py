@@ -43,16 +43,30 @@ _FLUSH_ROWS = 20_000
 
 
 def split_lines(data: bytes) -> list[str]:
-    """Physical lines of a member: UTF-8, LF or CRLF endings removed, a BOM
-    dropped from the first line, no line for an empty final remainder."""
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-    if lines and lines[0].startswith(_BOM):
-        lines[0] = lines[0][len(_BOM):]
-    return lines
+    """Physical lines of a member held in memory (see ``iter_lines``)."""
+    return list(iter_lines(io.BytesIO(data)))
+
+
+def iter_lines(stream) -> Iterator[str]:
+    """Physical lines of a member, read incrementally: UTF-8, split on LF
+    only, a CR before the LF removed, a BOM dropped from the first line, and
+    no line for an empty remainder after the final line end. Memory use is
+    one line, not one member."""
+    first = True
+    while True:
+        raw = stream.readline()
+        if not raw:
+            return
+        if raw.endswith(b"\n"):
+            raw = raw[:-1]
+            if raw.endswith(b"\r"):
+                raw = raw[:-1]
+        line = raw.decode("utf-8", errors="replace")
+        if first:
+            if line.startswith(_BOM):
+                line = line[len(_BOM):]
+            first = False
+        yield line
 
 
 def csv_fields(line: str) -> list[str]:
@@ -79,10 +93,14 @@ def _scan_one(path: str, content: bytes, wanted: tuple[str, ...]) -> Iterator[tu
                 if kind != "file" or info.name not in wanted:
                     continue
                 member = tar.extractfile(info)
-                lines = split_lines(member.read() if member is not None else b"")
-                header = csv_fields(lines[0]) if lines else []
-                for i, line in enumerate(lines, start=1):
-                    yield (path, info.name, kind, i, line, header, csv_fields(line))
+                if member is None:
+                    continue
+                header: list[str] = []
+                for i, line in enumerate(iter_lines(member), start=1):
+                    fields = csv_fields(line)
+                    if i == 1:
+                        header = fields
+                    yield (path, info.name, kind, i, line, header, fields)
     except (tarfile.TarError, OSError, EOFError) as exc:
         yield (path, f"<unreadable: {type(exc).__name__}>", "unreadable", 0, None, None, None)
 
