@@ -30,10 +30,72 @@ from pyspark.sql import functions as F
 from aroundtime.functions.timecols import epoch_micros
 
 DAY_SECONDS = 86_400
+# A (key, bucket) partition should hold about this many rows at most; keys
+# with more rows than this get narrower buckets of their own.
+TARGET_BUCKET_ROWS = 2_000_000
+# Hot keys are attached to the rows with a broadcast join up to this many.
+MAX_BROADCAST_HOT_KEYS = 100_000
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
+def with_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    us: Column,
+    bucket_us: int,
+    name: str,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
+    min_width_us: int = 1,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Add bucket column ``name`` = floor(us / width) per key (and one column
+    per ``extra`` entry: the bucket of that position under the same width).
+
+    The width is ``bucket_us`` for ordinary keys. A key holding more than
+    ``target_rows`` rows (one busy device, or every row with a missing id)
+    gets its own width, so that its buckets hold about ``target_rows`` rows
+    each when spread evenly over its time span. Hot keys are few by
+    construction (at most rows / target_rows); their widths are found with
+    one aggregation and attached with a broadcast join whose size is checked
+    first.
+    """
+    extra = dict(extra or {})
+    data = df.withColumn("_bk_us", us)
+
+    def place(w: Column) -> dict[str, Column]:
+        cols = {name: F.floor(F.col("_bk_us") / w).cast("long")}
+        cols.update({n: F.floor(e / w).cast("long") for n, e in extra.items()})
+        return cols
+
+    if not target_rows:
+        return data.withColumns(place(F.lit(bucket_us))).drop("_bk_us")
+    stats = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_bk_n"), F.min("_bk_us").alias("_bk_lo"), F.max("_bk_us").alias("_bk_hi")
+    )
+    span = F.col("_bk_hi") - F.col("_bk_lo") + F.lit(1)
+    width = F.least(
+        F.lit(bucket_us).cast("long"),
+        F.greatest(F.lit(min_width_us).cast("long"), F.floor(span * F.lit(target_rows) / F.col("_bk_n")).cast("long")),
+    )
+    hot = stats.where(F.col("_bk_n") > F.lit(target_rows)).select(
+        *[F.col(k).alias(f"_bk_key_{i}") for i, k in enumerate(keys)], width.alias("_bk_w")
+    )
+    n_hot = hot.count()
+    if n_hot == 0:
+        return data.withColumns(place(F.lit(bucket_us))).drop("_bk_us")
+    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_bk_key_{i}"))
+        cond = c if cond is None else cond & c
+    joined = data.join(side, cond, "left")
+    w = F.coalesce(F.col("_bk_w"), F.lit(bucket_us).cast("long"))
+    return joined.withColumns(place(w)).drop(
+        "_bk_us", "_bk_w", *[f"_bk_key_{i}" for i in range(len(keys))]
+    )
+
+
 @dataclass(frozen=True)
 class Running:
     """One running output column.
@@ -67,6 +129,7 @@ def running_window(
     peers: Sequence[str] = (),
     reverse: bool = False,
     bucket_seconds: int = DAY_SECONDS,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Add running columns to ``df``, ordered by ``time_col``, then ``peers``
     (always ascending) and ``tiebreak`` (descending for reversed specs).
@@ -75,13 +138,20 @@ def running_window(
     dropped. Keys may be NULL; NULL keys form one group, as in
     ``Window.partitionBy``. Specs in both directions share one shuffle: the
     data and its carry rows are exchanged once and sorted per direction.
+    Buckets are ``bucket_seconds`` wide, narrower for keys with more than
+    ``target_rows`` rows (see ``with_buckets``).
     """
     keys = list(keys)
     specs = [Running(s.name, s.kind, s.expr, s.inclusive, s.reverse or reverse) for s in specs]
-    width = bucket_seconds * 1_000_000
     data = (
-        df.where(F.col(time_col).isNotNull())
-        .withColumn("_rw_b", F.floor(epoch_micros(time_col) / F.lit(width)).cast("long"))
+        with_buckets(
+            df.where(F.col(time_col).isNotNull()),
+            keys,
+            epoch_micros(time_col),
+            bucket_seconds * 1_000_000,
+            "_rw_b",
+            target_rows,
+        )
         .withColumns(
             {
                 f"_rw_v_{s.name}": (F.struct(s.expr.alias("v")) if s.kind == "prev" else s.expr)
@@ -140,6 +210,7 @@ def trailing_count_halo(
     span_seconds: int,
     counts: dict[str, Column],
     bucket_seconds: int = DAY_SECONDS,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """For every row, sums of ``counts`` over the key's rows in [t - span, t].
 
@@ -147,21 +218,29 @@ def trailing_count_halo(
     (key, bucket) partitions and each row is also copied, as context only, into
     the next bucket when it lies within ``span`` of that bucket's start. The
     copies cost span / bucket of the data and no row waits for a whole key.
-    All rows at the same time count for each other (peers of a RANGE frame).
+    Keys with more than ``target_rows`` rows get narrower buckets (at least
+    four spans wide). All rows at the same time count for each other (peers
+    of a RANGE frame).
     """
     if span_seconds >= bucket_seconds:
         raise ValueError("span must be shorter than the bucket")
-    width = bucket_seconds * 1_000_000
     span = span_seconds * 1_000_000
-    data = (
-        df.where(F.col(time_col).isNotNull())
-        .withColumn("_tc_us", epoch_micros(time_col))
-        .withColumn("_tc_b", F.floor(F.col("_tc_us") / F.lit(width)).cast("long"))
+    data = with_buckets(
+        df.where(F.col(time_col).isNotNull()).withColumn("_tc_us", epoch_micros(time_col)),
+        keys,
+        F.col("_tc_us"),
+        bucket_seconds * 1_000_000,
+        "_tc_b",
+        target_rows,
+        min_width_us=4 * span,
+        extra={"_tc_ctx_b": F.col("_tc_us") + F.lit(span)},
     )
+    # A row within one span of the start of its key's next bucket is also
+    # context for that bucket: exactly when t + span falls in another bucket.
     own = data.withColumn("_tc_ctx", F.lit(False))
     ctx = (
-        data.where((F.col("_tc_b") + 1) * F.lit(width) - F.col("_tc_us") <= F.lit(span))
-        .withColumn("_tc_b", F.col("_tc_b") + 1)
+        data.where(F.col("_tc_ctx_b") != F.col("_tc_b"))
+        .withColumn("_tc_b", F.col("_tc_ctx_b"))
         .withColumn("_tc_ctx", F.lit(True))
     )
     frame = (
@@ -173,5 +252,5 @@ def trailing_count_halo(
     return (
         both.withColumns({name: F.sum(c).over(frame) for name, c in counts.items()})
         .where(~F.col("_tc_ctx"))
-        .drop("_tc_us", "_tc_b", "_tc_ctx")
+        .drop("_tc_us", "_tc_b", "_tc_ctx", "_tc_ctx_b")
     )

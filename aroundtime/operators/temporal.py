@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aroundtime.functions.timecols import epoch_micros
 from aroundtime.operators.keys import key_equal, with_key
-from aroundtime.operators.sequence import DAY_SECONDS, Running, running_window
+from aroundtime.operators.sequence import DAY_SECONDS, TARGET_BUCKET_ROWS, Running, running_window, with_buckets
 
 MINUTE_US = 60_000_000
 
@@ -94,6 +94,7 @@ def asof_join(
     values: Mapping[str, Column] | None = None,
     match_null_keys: bool = True,
     bucket_seconds: int = DAY_SECONDS,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """For each anchor, the nearest event time at or before (``backward``),
     at or after (``forward``) the anchor time, or both (``both``), with
@@ -152,6 +153,7 @@ def asof_join(
         peers=["_aj_kind"],
         specs=specs,
         bucket_seconds=bucket_seconds,
+        target_rows=target_rows,
     )
     return carried.where(F.col("_aj_kind") == 1).select(
         F.col("_aj_id").alias(anchor_id), *[s.name for s in specs]
@@ -170,6 +172,7 @@ def window_edge_counts(
     windows: Mapping[str, tuple[int, int]],
     match_null_keys: bool = True,
     bucket_seconds: int = DAY_SECONDS,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Count events per anchor in closed windows [lo, hi] of offsets (us).
 
@@ -215,7 +218,7 @@ def window_edge_counts(
         "_we_n",
     )
     both = ev.unionByName(an)
-    running = _running_on_micros(both, bucket_seconds)
+    running = _running_on_micros(both, bucket_seconds, target_rows)
     got = running.where(F.col("_we_probe").isNotNull())
     agg = got.groupBy("_we_id").agg(
         *[
@@ -229,13 +232,14 @@ def window_edge_counts(
     return agg.withColumnRenamed("_we_id", anchor_id)
 
 
-def _running_on_micros(both: DataFrame, bucket_seconds: int) -> DataFrame:
+def _running_on_micros(both: DataFrame, bucket_seconds: int, target_rows: int | None) -> DataFrame:
     """Running event count along ``_we_x`` (micros) per key, bucketed as in
     ``sequence.running_window``: a carry row per (key, bucket) holds the count
     of all earlier buckets."""
 
-    width = bucket_seconds * 1_000_000
-    data = both.withColumn("_we_b", F.floor(F.col("_we_x") / F.lit(width)).cast("long"))
+    data = with_buckets(
+        both, ["_we_k", "_we_kn"], F.col("_we_x"), bucket_seconds * 1_000_000, "_we_b", target_rows
+    )
     summary = data.groupBy("_we_k", "_we_kn", "_we_b").agg(F.sum("_we_n").alias("_we_s"))
     earlier = (
         Window.partitionBy("_we_k", "_we_kn")

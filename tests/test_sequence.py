@@ -66,6 +66,7 @@ def test_running_window_matches_plain_window(spark, rows):
             Running("next_min", "min", F.col("v"), reverse=True),
         ],
         bucket_seconds=3600,
+        target_rows=3,
     ).toPandas()
     pdf = pd.DataFrame([(k, m, i, v) for i, (k, m, v) in enumerate(rows) if m is not None], columns=["k", "m", "seq", "v"])
     for r in got.itertuples():
@@ -99,6 +100,7 @@ def test_asof_and_interval_join_match_all_pairs(spark, events, anchors):
         direction="both",
         values={"n": F.count(F.lit(1))},
         bucket_seconds=3600,
+        target_rows=4,
     )
     got = {r["id"]: r for r in both.collect()}
     pairs = interval_join(
@@ -108,7 +110,7 @@ def test_asof_and_interval_join_match_all_pairs(spark, events, anchors):
     got_pairs = {r["id"]: r["count"] for r in pairs}
     edges = window_edge_counts(
         an, ev, anchor_id="id", anchor_key="ak", anchor_time="at", event_key="k", event_time="t",
-        windows={"w": (-30 * 60_000_000, 10 * 60_000_000)}, bucket_seconds=3600,
+        windows={"w": (-30 * 60_000_000, 10 * 60_000_000)}, bucket_seconds=3600, target_rows=5,
     ).collect()
     got_edges = {r["id"]: r["w"] for r in edges}
     for i, (k, m) in enumerate(anchors):
@@ -133,7 +135,8 @@ def test_asof_and_interval_join_match_all_pairs(spark, events, anchors):
 def test_trailing_counts_match_direct_range(spark, rows):
     df = _events(spark, rows).where(F.col("k").isNotNull())
     got = trailing_count_halo(
-        df, keys=["k"], time_col="t", span_seconds=600, counts={"n": F.lit(1), "s": F.col("v")}, bucket_seconds=1800
+        df, keys=["k"], time_col="t", span_seconds=600, counts={"n": F.lit(1), "s": F.col("v")},
+        bucket_seconds=7200, target_rows=3,
     ).collect()
     located = [(k, m, v) for (k, m, v) in rows if k is not None and m is not None]
     for r in got:
