@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from aroundtime.functions.labels import KNOWN_ERROR_CODES, NO_ERROR_LABEL
 from aroundtime.functions.timecols import floor_time, micros_between, minutes_between
 from aroundtime.plans.devices import poll_time_gaps
-from aroundtime.plans.report import distinct_orders, order_context_report
+from aroundtime.plans.report import order_context_report
 from aroundtime.sources.tables import load_dataset, read_table
 
 log = logging.getLogger(__name__)
@@ -172,7 +172,7 @@ def missed_order_model(report: DataFrame) -> tuple[DataFrame, float | None]:
 
 def missed_order_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dispatches, polls, connectivity = load_dataset(spark, data_dir)
-    report = order_context_report(distinct_orders(dispatches), polls, connectivity)
+    report = order_context_report(dispatches, polls, connectivity)
     scores, _ = missed_order_model(report)
     return scores
 

@@ -374,10 +374,13 @@ def order_context_report(
     keys: Mapping[str, Sequence[tuple[str, str]]] | None = None,
     status_tiebreak: Column | None = None,
 ) -> DataFrame:
-    """The order context report: one row per row of ``orders``.
+    """The order context report: one row per distinct row of ``orders``.
 
-    ``orders`` must hold one row per order_id (see ``distinct_orders``); its
-    columns pass through unchanged and come first. Then ``polls_<w>`` per
+    Exported copies of an order are identical, so the distinct rows of
+    ``orders`` are one per order_id (``check_order_key`` verifies this). Its
+    columns pass through unchanged and come first. The heavy joins only see
+    the distinct (order_id, device_id, order_creation_time), taken straight
+    from the input so that wide columns such as notes are shuffled once. Then ``polls_<w>`` per
     window, ``status_counts``, ``error_counts``, ``prev_poll_time``,
     ``next_poll_time``, ``connectivity_time`` and ``connectivity_status``.
     Counts are 0 and maps hold 0 for every key where nothing matched; the
@@ -388,7 +391,8 @@ def order_context_report(
     rows at exactly the previous and next poll time (1 when there is none), as
     a job that joined on every tied poll would.
     """
-    anchors = orders.select(*ANCHOR_COLUMNS)
+    anchors = order_anchors(orders)
+    orders = distinct_orders(orders)
     counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys)
     near = nearest_polls(anchors, polls, match_null_keys)
     latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak).select(
@@ -429,19 +433,19 @@ def _tables(spark: SparkSession, data_dir: str):
 def order_context_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the dispatches, polls and connectivity_log tables."""
     dispatches, polls, connectivity = _tables(spark, data_dir)
-    return order_context_report(distinct_orders(dispatches), polls, connectivity)
+    return order_context_report(dispatches, polls, connectivity)
 
 
 def order_context_report_keep_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with one repeated row per combination of tied nearest polls."""
     dispatches, polls, connectivity = _tables(spark, data_dir)
-    return order_context_report(distinct_orders(dispatches), polls, connectivity, keep_ties=True)
+    return order_context_report(dispatches, polls, connectivity, keep_ties=True)
 
 
 def order_context_report_sql_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report where a missing device id matches nothing."""
     dispatches, polls, connectivity = _tables(spark, data_dir)
-    return order_context_report(distinct_orders(dispatches), polls, connectivity, match_null_keys=False)
+    return order_context_report(dispatches, polls, connectivity, match_null_keys=False)
 
 
 def _orders_and_polls(spark: SparkSession, data_dir: str):
