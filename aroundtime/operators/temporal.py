@@ -176,37 +176,88 @@ def window_edge_counts(
 ) -> DataFrame:
     """Count events per anchor in closed windows [lo, hi] of offsets (us).
 
-    count = C_le(t + hi) - C_lt(t + lo), where C_le(x) counts the key's events
-    at or before x and C_lt(x) those strictly before. Each window edge becomes
-    a probe row; probes and events are sorted together per (key, bucket) and
-    a running count is read at every probe. Work is linear in events plus
-    anchors, whatever the window width, and no (anchor, event) pair is built.
-    Returns ``anchor_id`` and one long column per window, for anchors with a
-    non-NULL time (and key, unless NULL keys match).
+    Returns ``anchor_id`` and one long column per window (see
+    ``window_edge_sums``).
     """
-    an = with_key(anchors.where(F.col(anchor_time).isNotNull()), anchor_key, "_we", match_null_keys)
-    an = an.select(anchor_id, "_we_k", "_we_kn", epoch_micros(anchor_time).alias("_we_us"))
-    probes = []
+    sums = window_edge_sums(
+        anchors,
+        events,
+        anchor_id=anchor_id,
+        anchor_key=anchor_key,
+        anchor_time=anchor_time,
+        event_key=event_key,
+        event_time=event_time,
+        windows=windows,
+        measures={"n": F.lit(1)},
+        match_null_keys=match_null_keys,
+        bucket_seconds=bucket_seconds,
+        target_rows=target_rows,
+    )
+    return sums.select(anchor_id, *[F.col(f"{w}__n").alias(w) for w in windows])
+
+
+def window_edge_sums(
+    anchors: DataFrame,
+    events: DataFrame,
+    *,
+    anchor_id: str,
+    anchor_key: str,
+    anchor_time: str,
+    event_key: str,
+    event_time: str,
+    windows: Mapping[str, tuple[int, int]],
+    measures: Mapping[str, Column],
+    match_null_keys: bool = True,
+    bucket_seconds: int = DAY_SECONDS,
+    target_rows: int | None = TARGET_BUCKET_ROWS,
+) -> DataFrame:
+    """Sum event measures per anchor over closed windows [lo, hi] of offsets.
+
+    sum over [t + lo, t + hi] = S_le(t + hi) - S_lt(t + lo), where S_le(x)
+    sums the key's events at or before x and S_lt(x) those strictly before.
+    Each distinct window edge becomes a probe row; events (pre-aggregated per
+    key and time) and probes are sorted together per (key, bucket) and the
+    running sums are read at every probe. Work is linear in events plus
+    anchors, whatever the window width or the density of a key's events, and
+    no (anchor, event) pair is built.
+
+    ``measures`` are numeric expressions over the events (``lit(1)`` counts
+    them). Returns ``anchor_id`` and one long column ``<window>__<measure>``
+    per window and measure, for anchors with a non-NULL time (and key, unless
+    NULL keys match).
+    """
+    mnames = list(measures)
+    edges: dict[tuple[int, int], str] = {}
     for name, (lo, hi) in windows.items():
         if hi < lo:
             raise ValueError(f"window {name}: upper end lies before its lower end")
         # kind 0 sorts before events at equal time (strictly before),
         # kind 2 after them (at or before).
-        probes.append(F.struct(F.lit(f"{name}|lo").alias("p"), F.lit(lo).alias("d"), F.lit(0).alias("kind")))
-        probes.append(F.struct(F.lit(f"{name}|hi").alias("p"), F.lit(hi).alias("d"), F.lit(2).alias("kind")))
-    an = an.select(anchor_id, "_we_k", "_we_kn", F.explode(F.array(*probes)).alias("_we_p"), "_we_us")
+        for edge in ((lo, 0), (hi, 2)):
+            edges.setdefault(edge, f"e{len(edges)}")
+    probes = [
+        F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(kind).alias("kind"))
+        for (d, kind), p in edges.items()
+    ]
+    an = with_key(anchors.where(F.col(anchor_time).isNotNull()), anchor_key, "_we", match_null_keys)
     an = an.select(
         F.col(anchor_id).alias("_we_id"),
         "_we_k",
         "_we_kn",
+        epoch_micros(anchor_time).alias("_we_us"),
+        F.explode(F.array(*probes)).alias("_we_p"),
+    ).select(
+        "_we_id",
+        "_we_k",
+        "_we_kn",
         F.col("_we_p.p").alias("_we_probe"),
         (F.col("_we_us") + F.col("_we_p.d")).alias("_we_x"),
         F.col("_we_p.kind").alias("_we_kind"),
-        F.lit(0).alias("_we_n"),
+        *[F.lit(0).cast("long").alias(f"_we_m{i}") for i in range(len(mnames))],
     )
     ev = with_key(events.where(F.col(event_time).isNotNull()), event_key, "_we", match_null_keys)
     ev = ev.groupBy("_we_k", "_we_kn", epoch_micros(event_time).alias("_we_x")).agg(
-        F.count(F.lit(1)).alias("_we_n")
+        *[F.sum(measures[m].cast("long")).alias(f"_we_m{i}") for i, m in enumerate(mnames)]
     )
     ev = ev.select(
         F.lit(None).cast(anchors.schema[anchor_id].dataType).alias("_we_id"),
@@ -215,32 +266,31 @@ def window_edge_counts(
         F.lit(None).cast("string").alias("_we_probe"),
         "_we_x",
         F.lit(1).alias("_we_kind"),
-        "_we_n",
+        *[f"_we_m{i}" for i in range(len(mnames))],
     )
-    both = ev.unionByName(an)
-    running = _running_on_micros(both, bucket_seconds, target_rows)
+    running = _running_on_micros(ev.unionByName(an), len(mnames), bucket_seconds, target_rows)
     got = running.where(F.col("_we_probe").isNotNull())
-    agg = got.groupBy("_we_id").agg(
-        *[
-            (
-                F.max(F.when(F.col("_we_probe") == f"{name}|hi", F.col("_we_c")))
-                - F.max(F.when(F.col("_we_probe") == f"{name}|lo", F.col("_we_c")))
-            ).alias(name)
-            for name in windows
-        ]
-    )
-    return agg.withColumnRenamed("_we_id", anchor_id)
+    outs = []
+    for name, (lo, hi) in windows.items():
+        lo_p, hi_p = edges[(lo, 0)], edges[(hi, 2)]
+        for i, m in enumerate(mnames):
+            outs.append((_at_probe(hi_p, i) - _at_probe(lo_p, i)).cast("long").alias(f"{name}__{m}"))
+    return got.groupBy("_we_id").agg(*outs).withColumnRenamed("_we_id", anchor_id)
+
 
+def _at_probe(probe: str, i: int) -> Column:
+    return F.max(F.when(F.col("_we_probe") == probe, F.col(f"_we_c{i}")))
 
-def _running_on_micros(both: DataFrame, bucket_seconds: int, target_rows: int | None) -> DataFrame:
-    """Running event count along ``_we_x`` (micros) per key, bucketed as in
-    ``sequence.running_window``: a carry row per (key, bucket) holds the count
-    of all earlier buckets."""
 
+def _running_on_micros(both: DataFrame, measures: int, bucket_seconds: int, target_rows: int | None) -> DataFrame:
+    """Running sums of ``_we_m<i>`` along ``_we_x`` (micros) per key, bucketed
+    as in ``sequence.running_window``: a carry row per (key, bucket) holds the
+    sums of all earlier buckets."""
     data = with_buckets(
         both, ["_we_k", "_we_kn"], F.col("_we_x"), bucket_seconds * 1_000_000, "_we_b", target_rows
     )
-    summary = data.groupBy("_we_k", "_we_kn", "_we_b").agg(F.sum("_we_n").alias("_we_s"))
+    cols = [f"_we_m{i}" for i in range(measures)]
+    summary = data.groupBy("_we_k", "_we_kn", "_we_b").agg(*[F.sum(c).alias(c) for c in cols])
     earlier = (
         Window.partitionBy("_we_k", "_we_kn")
         .orderBy("_we_b")
@@ -250,7 +300,7 @@ def _running_on_micros(both: DataFrame, bucket_seconds: int, target_rows: int |
         "_we_k",
         "_we_kn",
         "_we_b",
-        F.coalesce(F.sum("_we_s").over(earlier), F.lit(0)).alias("_we_n"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long").alias(c) for c in cols],
         F.lit(-1).alias("_we_kind"),
     )
     rows = data.unionByName(carry, allowMissingColumns=True)
@@ -259,4 +309,4 @@ def _running_on_micros(both: DataFrame, bucket_seconds: int, target_rows: int |
         .orderBy(F.col("_we_kind") >= 0, "_we_x", "_we_kind")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    return rows.withColumn("_we_c", F.sum("_we_n").over(frame))
+    return rows.withColumns({f"_we_c{i}": F.sum(c).over(frame) for i, c in enumerate(cols)})

@@ -38,7 +38,7 @@ from aroundtime.operators.pivot import (
     zero_counts_map,
 )
 from aroundtime.operators.sequence import Running, running_window
-from aroundtime.operators.temporal import MINUTE_US, asof_join, interval_join
+from aroundtime.operators.temporal import MINUTE_US, asof_join, interval_join, window_edge_sums
 from aroundtime.sources.tables import load_dataset, read_table
 
 # Report windows: closed ranges of offsets (poll time minus order time), us.
@@ -225,21 +225,142 @@ def _key_name(window: str, value: str) -> str:
     return f"{window}_{value}"
 
 
+# Above this many distinct status codes and error labels, window counts are
+# taken from pairs of orders and polls instead of running sums per code.
+EDGE_MAX_CODES = 64
+
+
+def poll_codes(polls: DataFrame, limit: int = MAX_PIVOT_KEYS) -> dict[str, list[str]]:
+    """Distinct status texts and error labels in ``polls``, per family."""
+    entries = F.array(
+        F.struct(F.lit("status").alias("f"), code_text("status_code").alias("v")),
+        F.struct(F.lit("error").alias("f"), F.coalesce(F.col("error_code"), F.lit(NO_ERROR_LABEL)).alias("v")),
+    )
+    rows = (
+        polls.select(F.explode(entries).alias("e"))
+        .select("e.*")
+        .where(F.col("v").isNotNull())
+        .distinct()
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(rows) > limit:
+        raise PivotKeyError(f"more than {limit} distinct status and error codes")
+    codes: dict[str, list[str]] = {fam: [] for fam in FAMILIES}
+    for r in rows:
+        codes[r["f"]].append(r["v"])
+    return {fam: sorted(v) for fam, v in codes.items()}
+
+
+def window_code_sums(
+    anchors: DataFrame,
+    polls: DataFrame,
+    codes: Mapping[str, Sequence[str]],
+    windows: Mapping[str, tuple[int, int]] = DEFAULT_WINDOWS,
+    match_null_keys: bool = True,
+) -> DataFrame:
+    """Per order with a time: polls per window in total (``<w>__all``) and per
+    code (``<w>__<family><i>`` for the i-th code of ``codes[family]``), from
+    running sums at the window edges (linear in polls plus orders)."""
+    status = code_text("status_code")
+    error = F.coalesce(F.col("error_code"), F.lit(NO_ERROR_LABEL))
+    measures = {"all": F.lit(1)}
+    for fam, col in (("status", status), ("error", error)):
+        for i, c in enumerate(codes.get(fam, [])):
+            measures[f"{fam}{i}"] = F.coalesce((col == F.lit(c)).cast("long"), F.lit(0))
+    return window_edge_sums(
+        anchors.select(*ANCHOR_COLUMNS),
+        _poll_events(polls),
+        anchor_id="order_id",
+        anchor_key="device_id",
+        anchor_time="order_creation_time",
+        event_key="_p_device",
+        event_time="creation_time",
+        windows=windows,
+        measures=measures,
+        match_null_keys=match_null_keys,
+    )
+
+
+def _edge_window_counts(
+    anchors: DataFrame,
+    polls: DataFrame,
+    windows: Mapping[str, tuple[int, int]],
+    match_null_keys: bool,
+    keys: Mapping[str, Sequence[tuple[str, str]]] | None,
+    codes: Mapping[str, Sequence[str]],
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    names = list(windows)
+    sums = window_code_sums(anchors, polls, codes, windows, match_null_keys)
+    index = {fam: {c: i for i, c in enumerate(codes.get(fam, []))} for fam in FAMILIES}
+    if keys is None:
+        sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
+        cols = [f"{w}__{fam}{i}" for w in names for fam in FAMILIES for i in range(len(codes.get(fam, [])))]
+        seen = sums.agg(*[F.max(c).alias(c) for c in cols]).first().asDict() if cols else {}
+        keys = {
+            fam: sorted(
+                ((w, c) for w in names for c in codes.get(fam, []) if (seen.get(f"{w}__{fam}{index[fam][c]}") or 0) > 0),
+                key=lambda wc: _key_name(*wc),
+            )
+            for fam in FAMILIES
+        }
+    key_names = {fam: [_key_name(w, v) for w, v in keys.get(fam, [])] for fam in FAMILIES}
+    for fam in FAMILIES:
+        check_clashes(key_names[fam])
+    maps = {}
+    for fam in FAMILIES:
+        entries = {}
+        for w, v in keys.get(fam, []):
+            i = index[fam].get(v)
+            entries[_key_name(w, v)] = f"`{w}__{fam}{i}`" if i is not None else "0L"
+        maps[f"{fam}_counts"] = counts_map_sql(entries).alias(f"{fam}_counts")
+    out = sums.select(
+        "order_id",
+        *[F.col(f"{w}__all").alias(f"polls_{w}") for w in names],
+        *maps.values(),
+    )
+    return out, key_names
+
+
 def window_counts(
     anchors: DataFrame,
     polls: DataFrame,
     windows: Mapping[str, tuple[int, int]] = DEFAULT_WINDOWS,
     match_null_keys: bool = True,
     keys: Mapping[str, Sequence[tuple[str, str]]] | None = None,
+    strategy: str = "auto",
 ) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Per order with at least one matching poll: ``polls_<w>`` totals and the
-    maps ``status_counts`` and ``error_counts``.
+    """Per order with a time: ``polls_<w>`` totals and the maps
+    ``status_counts`` and ``error_counts``.
 
     Returns the DataFrame and, per family, the map keys (``<w>_<code>``).
-    Keys are discovered from the data unless given. The intermediate per
-    (order, status, error) is persisted so that discovery and the final
-    aggregation share one interval join.
+    Keys are discovered from the data unless given.
+
+    ``strategy``: ``edges`` takes running sums per code at the window edges
+    (linear in polls plus orders, however dense a device's polls are);
+    ``pairs`` aggregates the (order, poll) pairs of a bucketed interval join
+    (any number of codes); ``auto`` uses edges unless the polls hold more than
+    ``EDGE_MAX_CODES`` distinct codes.
     """
+    if strategy not in ("auto", "edges", "pairs"):
+        raise ValueError("strategy must be 'auto', 'edges' or 'pairs'")
+    if strategy != "pairs":
+        codes = poll_codes(polls)
+        if strategy == "edges" or sum(len(v) for v in codes.values()) <= EDGE_MAX_CODES:
+            return _edge_window_counts(anchors, polls, windows, match_null_keys, keys, codes)
+    return _pair_window_counts(anchors, polls, windows, match_null_keys, keys)
+
+
+def _pair_window_counts(
+    anchors: DataFrame,
+    polls: DataFrame,
+    windows: Mapping[str, tuple[int, int]],
+    match_null_keys: bool,
+    keys: Mapping[str, Sequence[tuple[str, str]]] | None,
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Window counts from the pairs of a bucketed interval join. The
+    intermediate per (order, status, error) is persisted so that key
+    discovery and the final aggregation share one join."""
     names = list(windows)
     code_counts = window_code_counts(anchors, polls, windows, match_null_keys)
     if keys is None:
@@ -373,6 +494,7 @@ def order_context_report(
     keep_ties: bool = False,
     keys: Mapping[str, Sequence[tuple[str, str]]] | None = None,
     status_tiebreak: Column | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """The order context report: one row per distinct row of ``orders``.
 
@@ -393,7 +515,7 @@ def order_context_report(
     """
     anchors = order_anchors(orders)
     orders = distinct_orders(orders)
-    counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys)
+    counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys, strategy)
     near = nearest_polls(anchors, polls, match_null_keys)
     latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak).select(
         "order_id",
@@ -464,14 +586,17 @@ def _fill_counts(anchors: DataFrame, counts: DataFrame, names: Sequence[str]) ->
 def window_poll_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls of each order's device in the three report windows."""
     anchors, polls = _orders_and_polls(spark, data_dir)
-    lo, hi = _envelope(DEFAULT_WINDOWS)
-    pairs = order_poll_pairs(anchors, polls, lo, hi)
-    counts = pairs.groupBy("order_id").agg(
-        *[
-            F.count_if(F.col("_offset_us").between(wlo, whi)).alias(f"polls_{w}")
-            for w, (wlo, whi) in DEFAULT_WINDOWS.items()
-        ]
-    )
+    counts = window_edge_sums(
+        anchors,
+        _poll_events(polls),
+        anchor_id="order_id",
+        anchor_key="device_id",
+        anchor_time="order_creation_time",
+        event_key="_p_device",
+        event_time="creation_time",
+        windows=DEFAULT_WINDOWS,
+        measures={"all": F.lit(1)},
+    ).select("order_id", *[F.col(f"{w}__all").alias(f"polls_{w}") for w in DEFAULT_WINDOWS])
     return _fill_counts(anchors, counts, list(DEFAULT_WINDOWS))
 
 

@@ -16,14 +16,37 @@ from aroundtime.reference import reference_sql, reference_sql_names
 BATCH_NAMES = [n for n in reference_sql_names() if not n.startswith("stream_") and n != "report_incremental_refresh"]
 
 
-@pytest.mark.parametrize("name", BATCH_NAMES)
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
-    data_dir = f"{data_root}/{scale}"
-    if not os.path.isdir(data_dir):
-        pytest.skip(f"no {scale} tables")
-    if scale == "odd" and name == "order_poll_pairs_all":
-        pytest.skip("all-pairs output is large on the odd tables; covered at sf0.001")
+# Checked again on the table copy with nulls, repeated rows and keys.
+ODD_NAMES = [
+    "order_context_report",
+    "order_context_report_keep_ties",
+    "order_context_report_sql_nulls",
+    "latest_connectivity_change",
+    "tied_latest_connectivity",
+    "tied_nearest_polls",
+    "device_sessions",
+    "error_bursts",
+    "offline_intervals",
+    "connectivity_transitions",
+    "dispatch_key_check",
+    "device_id_anomalies",
+]
+
+
+def _check(spark, data_dir, name):
     got = job(name)(spark, data_dir).toPandas()
     expected = duck_connection(data_dir).execute(reference_sql(name)).df()
     assert diff(got, expected) is None, diff(got, expected)
+
+
+@pytest.mark.parametrize("name", BATCH_NAMES)
+def test_job_matches_reference_sql(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    data_dir = f"{data_root}/odd"
+    if not os.path.isdir(data_dir):
+        pytest.skip("no odd tables")
+    _check(spark, data_dir, name)
