@@ -170,6 +170,22 @@ def missed_order_model(report: DataFrame) -> tuple[DataFrame, float | None]:
     return scored.select("order_id", "held_out", "p_missed"), auc
 
 
+def missed_order_model_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missed-order model's held-out area under the ROC curve, with the
+    number of labeled orders it was trained and evaluated on (one row)."""
+    dispatches, polls, connectivity = load_dataset(spark, data_dir)
+    report = order_context_report(dispatches, polls, connectivity)
+    scores, auc = missed_order_model(report)
+    labeled = report.select(
+        "order_id", F.col("outcome").isin("MISSED", "DELIVERED", "CANCELLED").alias("_labeled")
+    ).where("_labeled")
+    counts = labeled.agg(
+        F.count_if(F.col("order_id") % 5 != 0).alias("train_orders"),
+        F.count_if(F.col("order_id") % 5 == 0).alias("held_out_orders"),
+    )
+    return counts.select(F.lit(auc).cast("double").alias("held_out_auc"), "train_orders", "held_out_orders")
+
+
 def missed_order_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dispatches, polls, connectivity = load_dataset(spark, data_dir)
     report = order_context_report(dispatches, polls, connectivity)

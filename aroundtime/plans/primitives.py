@@ -22,7 +22,6 @@ from aroundtime.plans.report import (
     order_anchors,
     window_poll_counts_job,
 )
-from aroundtime.sources.archive import POLLING_MEMBER
 from aroundtime.sources.csvio import parse_time
 from aroundtime.sources.tables import TABLE_COLUMNS, read_table
 
