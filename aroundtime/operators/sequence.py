@@ -33,8 +33,6 @@ DAY_SECONDS = 86_400
 # A (key, bucket) partition should hold about this many rows at most; keys
 # with more rows than this get narrower buckets of their own.
 TARGET_BUCKET_ROWS = 2_000_000
-# Hot keys are attached to the rows with a broadcast join up to this many.
-MAX_BROADCAST_HOT_KEYS = 100_000
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -56,9 +54,11 @@ def with_buckets(
     ``target_rows`` rows (one busy device, or every row with a missing id)
     gets its own width, so that its buckets hold about ``target_rows`` rows
     each when spread evenly over its time span. Hot keys are few by
-    construction (at most rows / target_rows); their widths are found with
-    one aggregation and attached with a broadcast join whose size is checked
-    first.
+    construction (at most rows / target_rows); their widths come from one
+    map-side aggregation and are attached with a left join that adaptive
+    execution turns into a broadcast once it has measured the hot-key table
+    (and otherwise splits by the skewed keys). No extra job runs while the
+    plan is built.
     """
     extra = dict(extra or {})
     data = df.withColumn("_bk_us", us)
@@ -81,15 +81,11 @@ def with_buckets(
     hot = stats.where(F.col("_bk_n") > F.lit(target_rows)).select(
         *[F.col(k).alias(f"_bk_key_{i}") for i, k in enumerate(keys)], width.alias("_bk_w")
     )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return data.withColumns(place(F.lit(bucket_us))).drop("_bk_us")
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_bk_key_{i}"))
         cond = c if cond is None else cond & c
-    joined = data.join(side, cond, "left")
+    joined = data.join(hot, cond, "left")
     w = F.coalesce(F.col("_bk_w"), F.lit(bucket_us).cast("long"))
     return joined.withColumns(place(w)).drop(
         "_bk_us", "_bk_w", *[f"_bk_key_{i}" for i in range(len(keys))]

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import NO_ERROR_LABEL, UNKNOWN_STATUS, code_text
+from aroundtime.functions.timecols import epoch_micros
 from aroundtime.operators.pivot import (
     MAX_PIVOT_KEYS,
     PivotKeyError,
@@ -228,6 +229,31 @@ def _key_name(window: str, value: str) -> str:
 # Above this many distinct status codes and error labels, window counts are
 # taken from pairs of orders and polls instead of running sums per code.
 EDGE_MAX_CODES = 64
+# Pairs are used while no device has more polls than this in one bucket of
+# the interval join (one window envelope long), which bounds the pairs of
+# any order by twice this number.
+PAIR_DENSITY_LIMIT = 50_000
+
+
+def max_poll_density(polls: DataFrame, windows: Mapping[str, tuple[int, int]] = DEFAULT_WINDOWS) -> int:
+    """The most polls any device has in one envelope-long time bucket (one
+    small aggregation job)."""
+    lo, hi = _envelope(windows)
+    width = max(hi - lo, MINUTE_US)
+    row = (
+        polls.where(F.col("creation_time").isNotNull())
+        .groupBy("device_id", F.floor(epoch_micros("creation_time") / F.lit(width)).alias("_b"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n").alias("m"))
+        .first()
+    )
+    return int(row["m"] or 0)
+
+
+def choose_strategy(polls: DataFrame, windows: Mapping[str, tuple[int, int]] = DEFAULT_WINDOWS) -> str:
+    """``pairs`` while the pairs of every order are bounded by
+    ``PAIR_DENSITY_LIMIT`` per bucket, else ``edges``."""
+    return "pairs" if max_poll_density(polls, windows) <= PAIR_DENSITY_LIMIT else "edges"
 
 
 def poll_codes(polls: DataFrame, limit: int = MAX_PIVOT_KEYS) -> dict[str, list[str]]:
@@ -339,15 +365,19 @@ def window_counts(
     ``strategy``: ``edges`` takes running sums per code at the window edges
     (linear in polls plus orders, however dense a device's polls are);
     ``pairs`` aggregates the (order, poll) pairs of a bucketed interval join
-    (any number of codes); ``auto`` uses edges unless the polls hold more than
-    ``EDGE_MAX_CODES`` distinct codes.
+    (any number of codes, fastest while devices poll sparsely); ``auto``
+    measures the densest device bucket and uses pairs while every order's
+    pairs stay bounded (``PAIR_DENSITY_LIMIT``), else edges (unless there are
+    more than ``EDGE_MAX_CODES`` codes).
     """
     if strategy not in ("auto", "edges", "pairs"):
         raise ValueError("strategy must be 'auto', 'edges' or 'pairs'")
-    if strategy != "pairs":
+    if strategy == "auto" and choose_strategy(polls, windows) == "edges":
         codes = poll_codes(polls)
-        if strategy == "edges" or sum(len(v) for v in codes.values()) <= EDGE_MAX_CODES:
+        if sum(len(v) for v in codes.values()) <= EDGE_MAX_CODES:
             return _edge_window_counts(anchors, polls, windows, match_null_keys, keys, codes)
+    if strategy == "edges":
+        return _edge_window_counts(anchors, polls, windows, match_null_keys, keys, poll_codes(polls))
     return _pair_window_counts(anchors, polls, windows, match_null_keys, keys)
 
 
@@ -584,8 +614,18 @@ def _fill_counts(anchors: DataFrame, counts: DataFrame, names: Sequence[str]) ->
 
 
 def window_poll_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polls of each order's device in the three report windows."""
+    """Polls of each order's device in the three report windows (pairs while
+    devices poll sparsely, running sums at the window edges otherwise)."""
     anchors, polls = _orders_and_polls(spark, data_dir)
+    if choose_strategy(polls) == "pairs":
+        lo, hi = _envelope(DEFAULT_WINDOWS)
+        counts = order_poll_pairs(anchors, polls, lo, hi).groupBy("order_id").agg(
+            *[
+                F.count_if(F.col("_offset_us").between(wlo, whi)).alias(f"polls_{w}")
+                for w, (wlo, whi) in DEFAULT_WINDOWS.items()
+            ]
+        )
+        return _fill_counts(anchors, counts, list(DEFAULT_WINDOWS))
     counts = window_edge_sums(
         anchors,
         _poll_events(polls),

@@ -50,3 +50,15 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     if not os.path.isdir(data_dir):
         pytest.skip("no odd tables")
     _check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("strategy", ["pairs", "edges"])
+def test_report_strategies_match_reference_sql(spark, data_root, strategy):
+    from aroundtime.plans.report import order_context_report
+    from aroundtime.sources.tables import load_dataset
+
+    data_dir = f"{data_root}/sf0.001"
+    dispatches, polls, status = load_dataset(spark, data_dir)
+    got = order_context_report(dispatches, polls, status, strategy=strategy).toPandas()
+    expected = duck_connection(data_dir).execute(reference_sql("order_context_report")).df()
+    assert diff(got, expected) is None, diff(got, expected)
