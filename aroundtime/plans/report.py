@@ -682,6 +682,39 @@ def latest_connectivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_pivot_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pivot columns the report will have, with their order-poll pairs."""
+    """The pivot columns the report will have, with their order-poll pairs.
+
+    The pairs of a key are the sum over orders of its count, so with dense
+    devices they come from the running sums at the window edges instead of
+    from the pairs themselves.
+    """
     anchors, polls = _orders_and_polls(spark, data_dir)
-    return pivot_columns(window_code_counts(anchors, polls), list(DEFAULT_WINDOWS))
+    windows = list(DEFAULT_WINDOWS)
+    if choose_strategy(polls) == "pairs":
+        return pivot_columns(window_code_counts(anchors, polls), windows)
+    codes = poll_codes(polls)
+    sums = window_code_sums(anchors, polls, codes)
+    entries = [
+        F.struct(
+            F.lit(w).alias("window"),
+            F.lit(fam).alias("family"),
+            F.lit(c).alias("value"),
+            F.col(f"`{w}__{fam}{i}`").alias("n"),
+        )
+        for w in windows
+        for fam in FAMILIES
+        for i, c in enumerate(codes.get(fam, []))
+    ]
+    per_key = sums.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return (
+        per_key.groupBy("window", "family", "value")
+        .agg(F.sum("n").cast("long").alias("pairs"))
+        .where(F.col("pairs") > 0)
+        .select(
+            "window",
+            "family",
+            "value",
+            F.concat_ws("_", "family", "window", "value").alias("column_name"),
+            "pairs",
+        )
+    )
