@@ -525,6 +525,7 @@ def order_context_report(
     keys: Mapping[str, Sequence[tuple[str, str]]] | None = None,
     status_tiebreak: Column | None = None,
     strategy: str = "auto",
+    check_keys: bool = False,
 ) -> DataFrame:
     """The order context report: one row per distinct row of ``orders``.
 
@@ -542,7 +543,12 @@ def order_context_report(
     ``keep_ties`` repeats each order m x n times, where m and n count the poll
     rows at exactly the previous and next poll time (1 when there is none), as
     a job that joined on every tied poll would.
+
+    ``check_keys`` first fails on a NULL order_id or an order_id whose rows
+    differ (one extra aggregation job).
     """
+    if check_keys:
+        check_order_key(orders)
     anchors = order_anchors(orders)
     orders = distinct_orders(orders)
     counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys, strategy)
@@ -588,6 +594,15 @@ def order_context_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_context_report(dispatches, polls, connectivity)
 
 
+def write_order_context_report(spark: SparkSession, data_dir: str, out_path: str, check_keys: bool = True) -> None:
+    """Run the report over the tables in ``data_dir`` and write it as a CSV
+    folder with a header (one column per map key), replacing ``out_path``."""
+    from aroundtime.sources.csvio import write_report_csv
+
+    dispatches, polls, connectivity = _tables(spark, data_dir)
+    write_report_csv(order_context_report(dispatches, polls, connectivity, check_keys=check_keys), out_path)
+
+
 def order_context_report_keep_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with one repeated row per combination of tied nearest polls."""
     dispatches, polls, connectivity = _tables(spark, data_dir)
