@@ -49,6 +49,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    return spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+
+
+def stable(df):
+    """Cut the lineage of ``df`` for iterative jobs.
+
+    With a checkpoint folder (the cluster setting) the rows are written there
+    reliably. Without one, they are persisted to memory and disk and
+    materialized; a lost executor then recomputes them from lineage.
+    """
+    from pyspark import StorageLevel
+
+    if has_checkpoint_dir(df.sparkSession):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint()
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run's state."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aroundtime.config import checkpoint_root
+from aroundtime.config import stable
 from aroundtime.functions.labels import OFFLINE
 from aroundtime.functions.timecols import floor_time
 from aroundtime.sources.tables import read_table
@@ -107,21 +107,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Min-label propagation with DataFrame joins: each round every vertex takes
     the smallest label among itself and its neighbours. Labels are
-    checkpointed to the shared checkpoint folder every round, so lineage
-    stays short and a lost executor repeats at most one round. Stops when no
-    label changes.
+    checkpointed to the shared checkpoint folder every round (persisted when
+    the session names none), so lineage stays short and a lost executor
+    repeats at most one round. Stops when no label changes.
     """
-    checkpoint_root(edges.sparkSession)
-    both = (
+    both = stable(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .distinct()
-        .checkpoint()
     )
-    labels = (
-        both.groupBy(F.col("src").alias("v"))
-        .agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-        .checkpoint()
+    labels = stable(
+        both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     )
     for _ in range(max_rounds):
         offered = (
@@ -129,11 +125,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy(F.col("dst").alias("v"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offered, "v", "left").select(
-            "v",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+        updated = stable(
+            labels.join(offered, "v", "left").select(
+                "v",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                (F.col("offer") < F.col("label")).alias("_moved"),
+            )
+        )
         labels = updated.select("v", "label")
         if updated.where(F.col("_moved")).limit(1).count() == 0:
             return labels
