@@ -31,7 +31,14 @@ from aroundtime.sources.archive import (
     member_lines,
     scan_bundles,
 )
-from aroundtime.sources.csvio import NULL_TOKENS, null_if_token, parse_integer, parse_time, write_report_csv
+from aroundtime.sources.csvio import (
+    NULL_TOKENS,
+    null_if_token,
+    parse_integer,
+    parse_time,
+    write_mode,
+    write_report_csv,
+)
 from aroundtime.sources.tables import MissingInputError, read_table
 
 
@@ -276,16 +283,19 @@ def bundle_order_context_report_job(spark: SparkSession, data_dir: str) -> DataF
     return bundle_report(_scanned(spark, data_dir)[1])
 
 
-def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str, replace: bool = False) -> None:
     """Write the three typed tables, the quarantine and the manifest as
-    Parquet folders under ``out_dir``, scanning the bundles once."""
+    Parquet folders under ``out_dir``, scanning the bundles once (earlier
+    output is replaced only with ``replace``)."""
     bundles, scanned = _scanned(spark, data_dir)
+    mode = write_mode(replace)
     for name, spec in (("orders", ORDERS), ("polling", POLLING), ("connectivity_status", CONNECTIVITY)):
-        load_member(scanned, spec).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    rejected_rows(scanned).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    manifest(bundles, scanned).write.mode("overwrite").parquet(f"{out_dir}/manifest")
+        load_member(scanned, spec).write.mode(mode).parquet(f"{out_dir}/{name}")
+    rejected_rows(scanned).write.mode(mode).parquet(f"{out_dir}/rejected")
+    manifest(bundles, scanned).write.mode(mode).parquet(f"{out_dir}/manifest")
 
 
-def write_bundle_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Run the bundle report and write it as a CSV folder with a header."""
-    write_report_csv(bundle_order_context_report_job(spark, data_dir), out_path)
+def write_bundle_report(spark: SparkSession, data_dir: str, out_path: str, replace: bool = False) -> None:
+    """Run the bundle report and write it as a CSV folder with a header (an
+    earlier report there is replaced only with ``replace``)."""
+    write_report_csv(bundle_order_context_report_job(spark, data_dir), out_path, replace=replace)

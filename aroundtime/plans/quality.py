@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import OFFLINE, ONLINE
 from aroundtime.functions.timecols import micros_between
+from aroundtime.sources.csvio import write_mode
 from aroundtime.sources.tables import POLL_COLUMNS, read_table
 
 # A well-formed device id: "dv-" and twelve lowercase hexadecimal digits.
@@ -78,9 +79,10 @@ def poll_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_dedup(read_table(spark, data_dir, "polls"))
 
 
-def write_poll_dedup(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the deduplicated poll table as Parquet, replacing ``out_path``."""
-    poll_dedup_job(spark, data_dir).write.mode("overwrite").parquet(out_path)
+def write_poll_dedup(spark: SparkSession, data_dir: str, out_path: str, replace: bool = False) -> None:
+    """Write the deduplicated poll table as Parquet at ``out_path`` (an
+    existing folder there is replaced only with ``replace``)."""
+    poll_dedup_job(spark, data_dir).write.mode(write_mode(replace)).parquet(out_path)
 
 
 def lateness_band(created, received):

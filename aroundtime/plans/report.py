@@ -594,13 +594,17 @@ def order_context_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_context_report(dispatches, polls, connectivity)
 
 
-def write_order_context_report(spark: SparkSession, data_dir: str, out_path: str, check_keys: bool = True) -> None:
+def write_order_context_report(
+    spark: SparkSession, data_dir: str, out_path: str, check_keys: bool = True, replace: bool = False
+) -> None:
     """Run the report over the tables in ``data_dir`` and write it as a CSV
-    folder with a header (one column per map key), replacing ``out_path``."""
+    folder with a header (one column per map key); an earlier report at
+    ``out_path`` is replaced only with ``replace``."""
     from aroundtime.sources.csvio import write_report_csv
 
     dispatches, polls, connectivity = _tables(spark, data_dir)
-    write_report_csv(order_context_report(dispatches, polls, connectivity, check_keys=check_keys), out_path)
+    report = order_context_report(dispatches, polls, connectivity, check_keys=check_keys)
+    write_report_csv(report, out_path, replace=replace)
 
 
 def order_context_report_keep_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:

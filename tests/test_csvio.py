@@ -59,8 +59,12 @@ def test_report_round_trip_keeps_microseconds_and_flattens_maps(spark, tmp_path)
     assert back["note"] == 'a "quoted", note\nline'
 
 
-def test_write_csv_replaces_output(spark, tmp_path):
+def test_write_csv_replaces_output_only_when_asked(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
     out = str(tmp_path / "o")
     write_csv(spark.range(3), out)
-    write_csv(spark.range(2), out)
+    with pytest.raises(AnalysisException):
+        write_csv(spark.range(2), out)
+    write_csv(spark.range(2), out, replace=True)
     assert spark.read.option("header", True).csv(out).count() == 2
