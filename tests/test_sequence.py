@@ -144,3 +144,42 @@ def test_trailing_counts_match_direct_range(spark, rows):
         window = [(mm, v) for (k, mm, v) in located if k == r["k"] and m - 10 <= mm <= m]
         assert r["n"] == len(window)
         assert r["s"] == sum(v for _, v in window)
+
+
+def test_hot_key_buckets_on_real_polls(spark, data_root):
+    """Every device counts as hot (narrow buckets of its own): results equal
+    the plain all-pairs answer on the smallest tables."""
+    import duckdb
+
+    data_dir = f"{data_root}/sf0.001"
+    orders = spark.read.parquet(f"{data_dir}/dispatches.parquet").select(
+        "order_id", "device_id", "order_creation_time"
+    ).distinct()
+    polls = spark.read.parquet(f"{data_dir}/polls.parquet").select(
+        F.col("device_id").alias("p_device"), "creation_time"
+    )
+    got = asof_join(
+        orders,
+        polls,
+        anchor_id="order_id",
+        anchor_key="device_id",
+        anchor_time="order_creation_time",
+        event_key="p_device",
+        event_time="creation_time",
+        direction="both",
+        target_rows=20,
+    ).select("order_id", "backward.match_time", F.col("forward.match_time").alias("next_time")).collect()
+    expected = duckdb.sql(
+        f"""
+        WITH o AS (SELECT DISTINCT order_id, device_id, order_creation_time
+                   FROM read_parquet('{data_dir}/dispatches.parquet'))
+        SELECT o.order_id,
+               max(p.creation_time) FILTER (WHERE p.creation_time <= o.order_creation_time),
+               min(p.creation_time) FILTER (WHERE p.creation_time >= o.order_creation_time)
+        FROM o LEFT JOIN read_parquet('{data_dir}/polls.parquet') p
+          ON o.device_id IS NOT DISTINCT FROM p.device_id AND p.creation_time IS NOT NULL
+        WHERE o.order_creation_time IS NOT NULL
+        GROUP BY o.order_id
+        """
+    ).fetchall()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
