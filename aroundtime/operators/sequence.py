@@ -126,6 +126,7 @@ def running_window(
     reverse: bool = False,
     bucket_seconds: int = DAY_SECONDS,
     target_rows: int | None = TARGET_BUCKET_ROWS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add running columns to ``df``, ordered by ``time_col``, then ``peers``
     (always ascending) and ``tiebreak`` (descending for reversed specs).
@@ -135,19 +136,20 @@ def running_window(
     ``Window.partitionBy``. Specs in both directions share one shuffle: the
     data and its carry rows are exchanged once and sorted per direction.
     Buckets are ``bucket_seconds`` wide, narrower for keys with more than
-    ``target_rows`` rows (see ``with_buckets``).
+    ``target_rows`` rows (see ``with_buckets``). ``keep_bucket`` keeps the
+    bucket column ``_rw_b`` in the result, and a ``df`` that already has one
+    (from an earlier pass over the same rows) is bucketed the same way again
+    without measuring its keys a second time.
     """
     keys = list(keys)
     specs = [Running(s.name, s.kind, s.expr, s.inclusive, s.reverse or reverse) for s in specs]
-    data = (
-        with_buckets(
-            df.where(F.col(time_col).isNotNull()),
-            keys,
-            epoch_micros(time_col),
-            bucket_seconds * 1_000_000,
-            "_rw_b",
-            target_rows,
+    located = df.where(F.col(time_col).isNotNull())
+    if "_rw_b" not in df.columns:
+        located = with_buckets(
+            located, keys, epoch_micros(time_col), bucket_seconds * 1_000_000, "_rw_b", target_rows
         )
+    data = (
+        located
         .withColumns(
             {
                 f"_rw_v_{s.name}": (F.struct(s.expr.alias("v")) if s.kind == "prev" else s.expr)
@@ -195,7 +197,9 @@ def running_window(
         else:
             frame = in_bucket.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
             outs[s.name] = _AGG[s.kind](v).over(frame)
-    helper = ["_rw_b", "_rw_carry", *[f"_rw_v_{s.name}" for s in specs], *[f"_rw_c_{s.name}" for s in specs]]
+    helper = ["_rw_carry", *[f"_rw_v_{s.name}" for s in specs], *[f"_rw_c_{s.name}" for s in specs]]
+    if not keep_bucket:
+        helper.append("_rw_b")
     return rows.withColumns(outs).where(~F.col("_rw_carry")).drop(*helper)
 
 

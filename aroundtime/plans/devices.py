@@ -116,6 +116,7 @@ def sessions_from_times(times: DataFrame, gap_us: int = SESSION_GAP_US) -> DataF
         keys=["device_id"],
         time_col="creation_time",
         specs=[Running("_prev", "prev", F.col("creation_time"))],
+        keep_bucket=True,
     )
     starts = with_prev.withColumn(
         "_start",
@@ -186,6 +187,7 @@ def offline_intervals(connectivity: DataFrame) -> DataFrame:
         time_col="creation_time",
         tiebreak=["seq"],
         specs=[Running("_prev", "prev", F.col("status"))],
+        keep_bucket=True,
     )
     with_next = running_window(
         with_prev,

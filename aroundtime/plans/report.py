@@ -497,6 +497,7 @@ def status_runs(connectivity: DataFrame, tiebreak: Sequence[str] = ("seq",)) ->
         time_col="creation_time",
         tiebreak=list(tiebreak),
         specs=[Running("_prev", "prev", F.col("status"))],
+        keep_bucket=True,
     )
     starts = hist.withColumn(
         "_start",
