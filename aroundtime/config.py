@@ -7,8 +7,6 @@ tuned for and ``checkpoint_root`` finds the shared folder used to cut lineage.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -73,11 +71,6 @@ def stable(df):
     return out
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the checkpoint root for one run's state."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

@@ -116,7 +116,9 @@ def check_members(scanned: DataFrame, spec: MemberSpec) -> None:
             raise MissingInputError(f"{spec.member}: no header provides column {name!r}")
 
 
-def _field(name: str) -> Column:
+def field_text(name: str) -> Column:
+    """The text of column ``name`` of a data line, bound by header name;
+    NULL for a null token or when the header lacks the column."""
     pos = F.array_position(F.col("header"), F.lit(name))
     return null_if_token(F.try_element_at(F.col("fields"), F.when(pos > 0, pos.cast("int"))), NULL_TOKENS)
 
@@ -128,7 +130,7 @@ def _index_field() -> Column:
 
 def _typed(spec: MemberSpec) -> tuple[dict[str, Column], Column]:
     """Typed value columns and the rejection reason (NULL when accepted)."""
-    raw = {"seq": _index_field(), **{n: _field(n) for n in spec.output}}
+    raw = {"seq": _index_field(), **{n: field_text(n) for n in spec.output}}
     values: dict[str, Column] = {"seq": parse_integer(raw["seq"])}
     bad_number = raw["seq"].isNotNull() & values["seq"].isNull()
     for n, typ in spec.integers.items():
@@ -152,7 +154,8 @@ def _typed(spec: MemberSpec) -> tuple[dict[str, Column], Column]:
     return values, reason
 
 
-def _data_lines(scanned: DataFrame, member: str) -> DataFrame:
+def data_lines(scanned: DataFrame, member: str) -> DataFrame:
+    """Data lines (after the header) of one wanted member of all bundles."""
     return scanned.where((F.col("member") == member) & (F.col("line_no") > 1))
 
 
@@ -161,7 +164,7 @@ def load_member(scanned: DataFrame, spec: MemberSpec, check: bool = True) -> Dat
     if check:
         check_members(scanned, spec)
     values, reason = _typed(spec)
-    rows = _data_lines(scanned, spec.member).withColumn("_reason", reason).where(F.col("_reason").isNull())
+    rows = data_lines(scanned, spec.member).withColumn("_reason", reason).where(F.col("_reason").isNull())
     return rows.select(*[values[c].alias(c) if c in values else F.col(c) for c in TABLE_COLUMNS[spec.member]])
 
 
@@ -171,7 +174,7 @@ def rejected_rows(scanned: DataFrame) -> DataFrame:
     for spec in SPECS.values():
         _, reason = _typed(spec)
         parts.append(
-            _data_lines(scanned, spec.member)
+            data_lines(scanned, spec.member)
             .withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("path", "member", "line_no", "line", "reason")

@@ -218,10 +218,10 @@ def top1_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll times as written in the bundles' polling members, parsed."""
-    from aroundtime.plans.bundles import POLLING, _data_lines, _field, scan
+    from aroundtime.plans.bundles import POLLING, data_lines, field_text, scan
 
-    lines = _data_lines(scan(read_table(spark, data_dir, "bundles")), POLLING.member)
-    text = _field("creation_time")
+    lines = data_lines(scan(read_table(spark, data_dir, "bundles")), POLLING.member)
+    text = field_text("creation_time")
     return lines.select("path", "line_no", text.alias("text"), parse_time(text).alias("creation_time"))
 
 
