@@ -62,3 +62,15 @@ def test_report_strategies_match_reference_sql(spark, data_root, strategy):
     got = order_context_report(dispatches, polls, status, strategy=strategy).toPandas()
     expected = duck_connection(data_dir).execute(reference_sql("order_context_report")).df()
     assert diff(got, expected) is None, diff(got, expected)
+
+
+def test_report_does_not_depend_on_input_partitioning(spark, data_root):
+    from aroundtime.plans.report import order_context_report
+    from aroundtime.sources.tables import load_dataset
+
+    dispatches, polls, status = load_dataset(spark, f"{data_root}/sf0.001")
+    plain = order_context_report(dispatches, polls, status).toPandas()
+    shuffled = order_context_report(
+        dispatches.repartition(3), polls.repartition(7, "status_code"), status.repartition(5)
+    ).toPandas()
+    assert diff(plain, shuffled) is None
