@@ -40,3 +40,10 @@ def test_poll_scan_reads_only_needed_columns(spark, data_root):
     assert scans
     for ln in scans:
         assert "received_at" not in ln.split("ReadSchema:")[-1]
+
+
+def test_time_filters_reach_the_poll_scan(spark, data_root):
+    plan = _plan(job("nearest_poll_times")(spark, f"{data_root}/sf0.001"))
+    scans = [ln for ln in plan.splitlines() if "polls.parquet" in ln]
+    assert scans
+    assert all("IsNotNull(creation_time)" in ln for ln in scans)
