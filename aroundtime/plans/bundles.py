@@ -96,24 +96,26 @@ def scan(bundles: DataFrame) -> DataFrame:
     return scan_bundles(bundles).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def check_members(scanned: DataFrame, spec: MemberSpec) -> None:
+def check_members(scanned: DataFrame, *specs: MemberSpec) -> None:
     """Fail naming the member when no bundle holds it, or naming a required
-    column that no header of it provides."""
-    headers = (
-        scanned.where((F.col("member") == spec.member) & (F.col("line_no") == 1))
-        .select("header")
+    column that no header of it provides (one job for all ``specs``)."""
+    members = [s.member for s in specs]
+    rows = (
+        scanned.where(F.col("member").isin(*members) & (F.col("line_no") == 1))
+        .select("member", F.explode("header").alias("column"))
         .distinct()
-        .limit(10_000)
+        .limit(100_000)
         .collect()
     )
-    if not headers:
-        raise MissingInputError(f"no bundle holds {spec.member}")
-    seen = set()
-    for r in headers:
-        seen.update(r["header"] or [])
-    for name in spec.required:
-        if name not in seen:
-            raise MissingInputError(f"{spec.member}: no header provides column {name!r}")
+    seen: dict[str, set[str]] = {}
+    for r in rows:
+        seen.setdefault(r["member"], set()).add(r["column"])
+    for spec in specs:
+        if spec.member not in seen:
+            raise MissingInputError(f"no bundle holds {spec.member}")
+        for name in spec.required:
+            if name not in seen[spec.member]:
+                raise MissingInputError(f"{spec.member}: no header provides column {name!r}")
 
 
 def field_text(name: str) -> Column:
@@ -235,9 +237,10 @@ def bundle_report(scanned: DataFrame) -> DataFrame:
     An order id on several rows takes its row with the smallest (path,
     line_no); status rows tied on time go to the smallest (path, line_no).
     """
-    orders_rows = load_member(scanned, ORDERS)
-    polls = load_member(scanned, POLLING)
-    connectivity = load_member(scanned, CONNECTIVITY)
+    check_members(scanned, ORDERS, POLLING, CONNECTIVITY)
+    orders_rows = load_member(scanned, ORDERS, check=False)
+    polls = load_member(scanned, POLLING, check=False)
+    connectivity = load_member(scanned, CONNECTIVITY, check=False)
     first = F.min_by(
         F.struct("device_id", "order_creation_time", "channel"), F.struct("path", "line_no")
     )
@@ -292,8 +295,9 @@ def load_bundles_to_tables(spark: SparkSession, data_dir: str, out_dir: str, rep
     output is replaced only with ``replace``)."""
     bundles, scanned = _scanned(spark, data_dir)
     mode = write_mode(replace)
+    check_members(scanned, ORDERS, POLLING, CONNECTIVITY)
     for name, spec in (("orders", ORDERS), ("polling", POLLING), ("connectivity_status", CONNECTIVITY)):
-        load_member(scanned, spec).write.mode(mode).parquet(f"{out_dir}/{name}")
+        load_member(scanned, spec, check=False).write.mode(mode).parquet(f"{out_dir}/{name}")
     rejected_rows(scanned).write.mode(mode).parquet(f"{out_dir}/rejected")
     manifest(bundles, scanned).write.mode(mode).parquet(f"{out_dir}/manifest")
 
