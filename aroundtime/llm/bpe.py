@@ -106,8 +106,8 @@ class BytePairs:
         piece = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
         return b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(piece)])
 
-    def _plain(self, texts: Sequence[str]) -> list[bytes]:
-        """Packed ids of texts without reserved strings."""
+    def encode_words(self, texts: Sequence[str]) -> list[bytes]:
+        """Packed ids of texts in which reserved strings are ordinary text."""
         points, begins = code_points(texts)
         starts = word_starts(points, begins)
         ends = np.append(starts[1:], len(points))
@@ -141,7 +141,7 @@ class BytePairs:
             found = self.reserved.split(text) if any(a in text for a in self.added) else [text]
             parts += found
             owner += [i] * len(found)
-        plain = self._plain(["" if p in self.added else p for p in parts])
+        plain = self.encode_words(["" if p in self.added else p for p in parts])
         out = [b""] * len(texts)
         for i, part, ids in zip(owner, parts, plain):
             ids = self.packed[self.added[part]] if part in self.added else ids
