@@ -305,7 +305,7 @@ def training_page(random: np.random.Generator) -> tuple[list[Block], list[int]]:
     return [b for blocks, _ in parts for b in blocks], [label for blocks, label in parts for _ in blocks]
 
 
-def train_labeller(pages: int = 1600, epochs: int = 5, batch: int = 32, seed: int = 2) -> Labeller:
+def train_labeller(pages: int = 2400, epochs: int = 5, batch: int = 32, seed: int = 2) -> Labeller:
     """A labeller trained on made-up pages with Adam; the same every time."""
     random, describe, model = np.random.default_rng(seed), Describer(), Labeller()
     examples = [training_page(random) for _ in range(pages)]
