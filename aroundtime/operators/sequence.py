@@ -29,67 +29,16 @@ from pyspark.sql import functions as F
 
 from aroundtime.functions.timecols import epoch_micros
 
-DAY_SECONDS = 86_400
-# A (key, bucket) partition should hold about this many rows at most; keys
-# with more rows than this get narrower buckets of their own.
-TARGET_BUCKET_ROWS = 2_000_000
+# Width of the buckets of every key. It is fixed, so a row with a broken clock
+# changes nothing for the others of its key, and no pass measures the data.
+BUCKET_SECONDS = 3_600
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def with_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    us: Column,
-    bucket_us: int,
-    name: str,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
-    min_width_us: int = 1,
-    extra: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Add bucket column ``name`` = floor(us / width) per key (and one column
-    per ``extra`` entry: the bucket of that position under the same width).
-
-    The width is ``bucket_us`` for ordinary keys. A key holding more than
-    ``target_rows`` rows (one busy device, or every row with a missing id)
-    gets its own width, so that its buckets hold about ``target_rows`` rows
-    each when spread evenly over its time span. Hot keys are few by
-    construction (at most rows / target_rows); their widths come from one
-    map-side aggregation and are attached with a left join that adaptive
-    execution turns into a broadcast once it has measured the hot-key table
-    (and otherwise splits by the skewed keys). No extra job runs while the
-    plan is built.
-    """
-    extra = dict(extra or {})
-    data = df.withColumn("_bk_us", us)
-
-    def place(w: Column) -> dict[str, Column]:
-        cols = {name: F.floor(F.col("_bk_us") / w).cast("long")}
-        cols.update({n: F.floor(e / w).cast("long") for n, e in extra.items()})
-        return cols
-
-    if not target_rows:
-        return data.withColumns(place(F.lit(bucket_us))).drop("_bk_us")
-    stats = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_bk_n"), F.min("_bk_us").alias("_bk_lo"), F.max("_bk_us").alias("_bk_hi")
-    )
-    span = F.col("_bk_hi") - F.col("_bk_lo") + F.lit(1)
-    width = F.least(
-        F.lit(bucket_us).cast("long"),
-        F.greatest(F.lit(min_width_us).cast("long"), F.floor(span * F.lit(target_rows) / F.col("_bk_n")).cast("long")),
-    )
-    hot = stats.where(F.col("_bk_n") > F.lit(target_rows)).select(
-        *[F.col(k).alias(f"_bk_key_{i}") for i, k in enumerate(keys)], width.alias("_bk_w")
-    )
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_bk_key_{i}"))
-        cond = c if cond is None else cond & c
-    joined = data.join(hot, cond, "left")
-    w = F.coalesce(F.col("_bk_w"), F.lit(bucket_us).cast("long"))
-    return joined.withColumns(place(w)).drop(
-        "_bk_us", "_bk_w", *[f"_bk_key_{i}" for i in range(len(keys))]
-    )
+def bucket_of(us: Column, bucket_seconds: int) -> Column:
+    """Number of the time bucket of ``us`` (microseconds since 1970)."""
+    return F.floor(us / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
 @dataclass(frozen=True)
@@ -124,8 +73,7 @@ def running_window(
     tiebreak: Sequence[str] = (),
     peers: Sequence[str] = (),
     reverse: bool = False,
-    bucket_seconds: int = DAY_SECONDS,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
     keep_bucket: bool = False,
 ) -> DataFrame:
     """Add running columns to ``df``, ordered by ``time_col``, then ``peers``
@@ -135,19 +83,14 @@ def running_window(
     dropped. Keys may be NULL; NULL keys form one group, as in
     ``Window.partitionBy``. Specs in both directions share one shuffle: the
     data and its carry rows are exchanged once and sorted per direction.
-    Buckets are ``bucket_seconds`` wide, narrower for keys with more than
-    ``target_rows`` rows (see ``with_buckets``). ``keep_bucket`` keeps the
-    bucket column ``_rw_b`` in the result, and a ``df`` that already has one
-    (from an earlier pass over the same rows) is bucketed the same way again
-    without measuring its keys a second time.
+    ``keep_bucket`` keeps the bucket column ``_rw_b`` in the result, and a
+    ``df`` that already has one keeps it.
     """
     keys = list(keys)
     specs = [Running(s.name, s.kind, s.expr, s.inclusive, s.reverse or reverse) for s in specs]
     located = df.where(F.col(time_col).isNotNull())
     if "_rw_b" not in df.columns:
-        located = with_buckets(
-            located, keys, epoch_micros(time_col), bucket_seconds * 1_000_000, "_rw_b", target_rows
-        )
+        located = located.withColumn("_rw_b", bucket_of(epoch_micros(time_col), bucket_seconds))
     data = (
         located
         .withColumns(
@@ -209,8 +152,7 @@ def trailing_count_halo(
     time_col: str,
     span_seconds: int,
     counts: dict[str, Column],
-    bucket_seconds: int = DAY_SECONDS,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """For every row, sums of ``counts`` over the key's rows in [t - span, t].
 
@@ -218,22 +160,18 @@ def trailing_count_halo(
     (key, bucket) partitions and each row is also copied, as context only, into
     the next bucket when it lies within ``span`` of that bucket's start. The
     copies cost span / bucket of the data and no row waits for a whole key.
-    Keys with more than ``target_rows`` rows get narrower buckets (at least
-    four spans wide). All rows at the same time count for each other (peers
-    of a RANGE frame).
+    All rows at the same time count for each other (peers of a RANGE frame).
     """
     if span_seconds >= bucket_seconds:
         raise ValueError("span must be shorter than the bucket")
     span = span_seconds * 1_000_000
-    data = with_buckets(
-        df.where(F.col(time_col).isNotNull()).withColumn("_tc_us", epoch_micros(time_col)),
-        keys,
-        F.col("_tc_us"),
-        bucket_seconds * 1_000_000,
-        "_tc_b",
-        target_rows,
-        min_width_us=4 * span,
-        extra={"_tc_ctx_b": F.col("_tc_us") + F.lit(span)},
+    us = epoch_micros(time_col)
+    data = df.where(F.col(time_col).isNotNull()).withColumns(
+        {
+            "_tc_us": us,
+            "_tc_b": bucket_of(us, bucket_seconds),
+            "_tc_ctx_b": bucket_of(us + F.lit(span), bucket_seconds),
+        }
     )
     # A row within one span of the start of its key's next bucket is also
     # context for that bucket: exactly when t + span falls in another bucket.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aroundtime.functions.timecols import epoch_micros
 from aroundtime.operators.keys import key_equal, with_key
-from aroundtime.operators.sequence import DAY_SECONDS, TARGET_BUCKET_ROWS, Running, running_window, with_buckets
+from aroundtime.operators.sequence import BUCKET_SECONDS, Running, bucket_of, running_window
 
 MINUTE_US = 60_000_000
 
@@ -93,8 +93,7 @@ def asof_join(
     direction: str,
     values: Mapping[str, Column] | None = None,
     match_null_keys: bool = True,
-    bucket_seconds: int = DAY_SECONDS,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """For each anchor, the nearest event time at or before (``backward``),
     at or after (``forward``) the anchor time, or both (``both``), with
@@ -153,7 +152,6 @@ def asof_join(
         peers=["_aj_kind"],
         specs=specs,
         bucket_seconds=bucket_seconds,
-        target_rows=target_rows,
     )
     return carried.where(F.col("_aj_kind") == 1).select(
         F.col("_aj_id").alias(anchor_id), *[s.name for s in specs]
@@ -171,8 +169,7 @@ def window_edge_counts(
     event_time: str,
     windows: Mapping[str, tuple[int, int]],
     match_null_keys: bool = True,
-    bucket_seconds: int = DAY_SECONDS,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Count events per anchor in closed windows [lo, hi] of offsets (us).
 
@@ -191,7 +188,6 @@ def window_edge_counts(
         measures={"n": F.lit(1)},
         match_null_keys=match_null_keys,
         bucket_seconds=bucket_seconds,
-        target_rows=target_rows,
     )
     return sums.select(anchor_id, *[F.col(f"{w}__n").alias(w) for w in windows])
 
@@ -208,8 +204,7 @@ def window_edge_sums(
     windows: Mapping[str, tuple[int, int]],
     measures: Mapping[str, Column],
     match_null_keys: bool = True,
-    bucket_seconds: int = DAY_SECONDS,
-    target_rows: int | None = TARGET_BUCKET_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Sum event measures per anchor over closed windows [lo, hi] of offsets.
 
@@ -268,7 +263,7 @@ def window_edge_sums(
         F.lit(1).alias("_we_kind"),
         *[f"_we_m{i}" for i in range(len(mnames))],
     )
-    running = _running_on_micros(ev.unionByName(an), len(mnames), bucket_seconds, target_rows)
+    running = _running_on_micros(ev.unionByName(an), len(mnames), bucket_seconds)
     got = running.where(F.col("_we_probe").isNotNull())
     outs = []
     for name, (lo, hi) in windows.items():
@@ -282,13 +277,11 @@ def _at_probe(probe: str, i: int) -> Column:
     return F.max(F.when(F.col("_we_probe") == probe, F.col(f"_we_c{i}")))
 
 
-def _running_on_micros(both: DataFrame, measures: int, bucket_seconds: int, target_rows: int | None) -> DataFrame:
+def _running_on_micros(both: DataFrame, measures: int, bucket_seconds: int) -> DataFrame:
     """Running sums of ``_we_m<i>`` along ``_we_x`` (micros) per key, bucketed
     as in ``sequence.running_window``: a carry row per (key, bucket) holds the
     sums of all earlier buckets."""
-    data = with_buckets(
-        both, ["_we_k", "_we_kn"], F.col("_we_x"), bucket_seconds * 1_000_000, "_we_b", target_rows
-    )
+    data = both.withColumn("_we_b", bucket_of(F.col("_we_x"), bucket_seconds))
     cols = [f"_we_m{i}" for i in range(measures)]
     summary = data.groupBy("_we_k", "_we_kn", "_we_b").agg(*[F.sum(c).alias(c) for c in cols])
     earlier = (

@@ -100,11 +100,12 @@ def check_members(scanned: DataFrame, *specs: MemberSpec) -> None:
     """Fail naming the member when no bundle holds it, or naming a required
     column that no header of it provides (one job for all ``specs``)."""
     members = [s.member for s in specs]
+    needed = sorted({name for s in specs for name in s.required})
     rows = (
         scanned.where(F.col("member").isin(*members) & (F.col("line_no") == 1))
         .select("member", F.explode("header").alias("column"))
+        .where(F.col("column").isin(*needed))
         .distinct()
-        .limit(100_000)
         .collect()
     )
     seen: dict[str, set[str]] = {}
@@ -136,7 +137,7 @@ def _typed(spec: MemberSpec) -> tuple[dict[str, Column], Column]:
     values: dict[str, Column] = {"seq": parse_integer(raw["seq"])}
     bad_number = raw["seq"].isNotNull() & values["seq"].isNull()
     for n, typ in spec.integers.items():
-        values[n] = parse_integer(raw[n]).cast(typ)
+        values[n] = parse_integer(raw[n]).try_cast(typ)
         bad_number = bad_number | (raw[n].isNotNull() & values[n].isNull())
     bad_time = F.lit(False)
     for n in spec.times:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -64,7 +65,7 @@ def _assign(df: DataFrame, centroids: list[list[float]]) -> DataFrame:
 
 
 def device_error_profile_clusters(
-    polls: DataFrame, k: int = CLUSTERS, seed: int = 7, max_rounds: int = 50
+    polls: DataFrame, k: int = CLUSTERS, seed: int = 7
 ) -> DataFrame:
     """k-means over device error profiles, iterated to a fixed point.
 
@@ -82,7 +83,7 @@ def device_error_profile_clusters(
         )
     model = KMeans(k=min(k, n), seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(profiles, centroids)
         means = (
             assigned.groupBy("cluster")
@@ -91,7 +92,8 @@ def device_error_profile_clusters(
             .collect()
         )
         new = [[float(r[c]) for c in SHARE_COLUMNS] for r in means]
-        if new == centroids:
+        # Sums in another order differ in the last digits.
+        if len(new) == len(centroids) and np.allclose(new, centroids, rtol=0, atol=1e-12):
             break
         centroids = new
     return _assign(profiles, centroids).select("device_id", *SHARE_COLUMNS, "cluster", "distance")
@@ -209,12 +211,15 @@ FORECAST_DECAY = 0.8
 def device_error_forecast(polls: DataFrame, hours: int = FORECAST_HOURS, decay: float = FORECAST_DECAY) -> DataFrame:
     """Failed polls expected in the hour after each device's last polled hour.
 
+    Polls dated after their own arrival come from broken clocks and are left
+    out, so no forecast lies beyond the latest arrival plus an hour.
+
     The forecast is an exponentially weighted mean of the failed polls in the
     last ``hours`` hours (weight ``decay`` ** hours back; hours without polls
     count as 0). Only the per-(device, hour) aggregate is windowed, so the
     cost is one grouped pass over the polls.
     """
-    per_hour = hourly_errors(polls)
+    per_hour = hourly_errors(polls.where("creation_time <= received_at"))
     last = per_hour.groupBy("device_id").agg(F.max("hour").alias("_last"))
     lag = (micros_between("hour", "_last") / F.lit(3_600_000_000)).cast("int")
     recent = per_hour.join(last, "device_id").withColumn("_lag", lag).where(F.col("_lag") < hours)
@@ -259,9 +264,18 @@ def poll_anomaly_scores(polls: DataFrame) -> DataFrame:
         *[F.percentile_approx(f"_dev_{m}", 0.5, 1000).alias(f"_mad_{m}") for m in metrics]
     )
     scored = dev.join(mad, "device_id")
+    # A device that is the same most hours has no spread. Its measures still
+    # vary by chance: counts by their square root, rates by that of a share of
+    # the hour's polls, gaps by a minute or their usual length.
+    usual = F.greatest(F.col("_med_error_rate"), F.lit(1.0) / F.greatest("_med_polls", F.lit(1.0)))
+    noise = {
+        "polls": F.sqrt(F.greatest("_med_polls", F.lit(1.0))),
+        "error_rate": F.sqrt(usual / F.greatest("polls", F.lit(1))),
+        "max_gap_seconds": F.greatest("_med_max_gap_seconds", F.lit(60.0)),
+    }
     zs = {}
     for m in metrics:
-        scale = F.greatest(F.col(f"_mad_{m}") * F.lit(1.4826), F.lit(1e-9))
+        scale = F.greatest(F.col(f"_mad_{m}") * F.lit(1.4826), noise[m])
         zs[f"z_{m}"] = F.coalesce((F.col(m) - F.col(f"_med_{m}")) / scale, F.lit(0.0))
     scored = scored.withColumns(zs)
     return scored.select(

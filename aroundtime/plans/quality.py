@@ -16,7 +16,7 @@ from aroundtime.sources.csvio import write_mode
 from aroundtime.sources.tables import POLL_COLUMNS, read_table
 
 # A well-formed device id: "dv-" and twelve lowercase hexadecimal digits.
-DEVICE_ID_PATTERN = "^dv-[0-9a-f]{12}$"
+DEVICE_ID_PATTERN = r"\Adv-[0-9a-f]{12}\z"
 DEVICE_ID_LENGTH = 15
 
 # Leading/trailing Unicode white space.
@@ -200,7 +200,7 @@ def error_code_clashes(polls: DataFrame) -> DataFrame:
 
 def check_error_codes(polls: DataFrame) -> None:
     """Fail, naming them, when error codes would make clashing report columns."""
-    rows = error_code_clashes(polls).limit(20).collect()
+    rows = error_code_clashes(polls).collect()
     if rows:
         names = "; ".join(f"{r['normal_code']}: {', '.join(r['spellings'])}" for r in rows)
         raise KeyCheckError(f"error codes differ only in case or spaces: {names}")

@@ -226,9 +226,6 @@ def _key_name(window: str, value: str) -> str:
     return f"{window}_{value}"
 
 
-# Above this many distinct status codes and error labels, window counts are
-# taken from pairs of orders and polls instead of running sums per code.
-EDGE_MAX_CODES = 64
 # Pairs are used while no device has more polls than this in one bucket of
 # the interval join (one window envelope long), which bounds the pairs of
 # any order by twice this number.
@@ -331,8 +328,6 @@ def _edge_window_counts(
             for fam in FAMILIES
         }
     key_names = {fam: [_key_name(w, v) for w, v in keys.get(fam, [])] for fam in FAMILIES}
-    for fam in FAMILIES:
-        check_clashes(key_names[fam])
     maps = {}
     for fam in FAMILIES:
         entries = {}
@@ -367,15 +362,12 @@ def window_counts(
     ``pairs`` aggregates the (order, poll) pairs of a bucketed interval join
     (any number of codes, fastest while devices poll sparsely); ``auto``
     measures the densest device bucket and uses pairs while every order's
-    pairs stay bounded (``PAIR_DENSITY_LIMIT``), else edges (unless there are
-    more than ``EDGE_MAX_CODES`` codes).
+    pairs stay bounded (``PAIR_DENSITY_LIMIT``), else edges.
     """
     if strategy not in ("auto", "edges", "pairs"):
         raise ValueError("strategy must be 'auto', 'edges' or 'pairs'")
     if strategy == "auto" and choose_strategy(polls, windows) == "edges":
-        codes = poll_codes(polls)
-        if sum(len(v) for v in codes.values()) <= EDGE_MAX_CODES:
-            return _edge_window_counts(anchors, polls, windows, match_null_keys, keys, codes)
+        strategy = "edges"
     if strategy == "edges":
         return _edge_window_counts(anchors, polls, windows, match_null_keys, keys, poll_codes(polls))
     return _pair_window_counts(anchors, polls, windows, match_null_keys, keys)
@@ -397,8 +389,6 @@ def _pair_window_counts(
         code_counts = code_counts.persist(StorageLevel.MEMORY_AND_DISK)
         keys = discover_keys(code_counts, names)
     key_names = {fam: [_key_name(w, v) for w, v in keys.get(fam, [])] for fam in FAMILIES}
-    for fam in FAMILIES:
-        check_clashes(key_names[fam])
     maps = {}
     for fam in FAMILIES:
         entries = {
@@ -553,6 +543,10 @@ def order_context_report(
     anchors = order_anchors(orders)
     orders = distinct_orders(orders)
     counts, key_names = window_counts(anchors, polls, windows, match_null_keys, keys, strategy)
+    # Codes that differ only in case or spaces would clash as column names,
+    # also where they occur in different windows.
+    for names in key_names.values():
+        check_clashes(sorted({n.removeprefix(f"{w}_") for n in names for w in windows if n.startswith(f"{w}_")}))
     near = nearest_polls(anchors, polls, match_null_keys)
     latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak).select(
         "order_id",

@@ -15,9 +15,10 @@ jobs bind columns by name without joining lines to headers.
 
 from __future__ import annotations
 
-import csv
 import io
+import re
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,6 +39,12 @@ SCAN_SCHEMA = (
     "header array<string>, fields array<string>"
 )
 
+
+
+class DamagedBundleError(ValueError):
+    """A bundle can't be read to its end."""
+
+
 _BOM = "\ufeff"
 _FLUSH_ROWS = 20_000
 
@@ -69,11 +76,23 @@ def iter_lines(stream) -> Iterator[str]:
         yield line
 
 
+# A field: quoted text (and what follows its end quote), or text up to a comma.
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"([^,]*)|([^,]*))(?:,|$)', re.DOTALL)
+
+
 def csv_fields(line: str) -> list[str]:
-    """Fields of one CSV line: commas split, double quotes quote."""
-    for row in csv.reader([line]):
-        return row
-    return []
+    """Fields of one CSV line: commas split, double quotes quote. Any text is
+    accepted, of any length and with any control character."""
+    if '"' not in line:
+        return line.split(",") if line else []
+    fields, at = [], 0
+    while True:
+        field = _FIELD.match(line, at)
+        quoted, rest, plain = field.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + rest)
+        at = field.end()
+        if at == len(line):
+            return [*fields, ""] if field.group().endswith(",") else fields
 
 
 def _entry_type(info: tarfile.TarInfo) -> str:
@@ -84,7 +103,7 @@ def _entry_type(info: tarfile.TarInfo) -> str:
     return "other"
 
 
-def _scan_one(path: str, content: bytes, wanted: tuple[str, ...]) -> Iterator[tuple]:
+def _scan_one(path: str, content: bytes, wanted: tuple[str, ...], skip_damaged: bool) -> Iterator[tuple]:
     try:
         with tarfile.open(fileobj=io.BytesIO(content), mode="r|gz") as tar:
             for info in tar:
@@ -101,19 +120,21 @@ def _scan_one(path: str, content: bytes, wanted: tuple[str, ...]) -> Iterator[tu
                     if i == 1:
                         header = fields
                     yield (path, info.name, kind, i, line, header, fields)
-    except (tarfile.TarError, OSError, EOFError) as exc:
+    except (tarfile.TarError, OSError, EOFError, zlib.error) as exc:
+        if not skip_damaged:
+            raise DamagedBundleError(f"bundle {path} is damaged: {exc}") from exc
         yield (path, f"<unreadable: {type(exc).__name__}>", "unreadable", 0, None, None, None)
 
 
 _COLUMNS = ["path", "member", "entry_type", "line_no", "line", "header", "fields"]
 
 
-def _scanner(wanted: tuple[str, ...]):
+def _scanner(wanted: tuple[str, ...], skip_damaged: bool):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buf: list[tuple] = []
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                for row in _scan_one(path, bytes(content), wanted):
+                for row in _scan_one(path, bytes(content), wanted, skip_damaged):
                     buf.append(row)
                     if len(buf) >= _FLUSH_ROWS:
                         yield pd.DataFrame(buf, columns=_COLUMNS)
@@ -124,9 +145,19 @@ def _scanner(wanted: tuple[str, ...]):
     return scan
 
 
-def scan_bundles(bundles: DataFrame, wanted: tuple[str, ...] = WANTED_MEMBERS) -> DataFrame:
-    """Entries and wanted-member lines of every bundle (see module doc)."""
-    return bundles.select("path", "content").mapInPandas(_scanner(tuple(wanted)), SCAN_SCHEMA)
+def scan_bundles(
+    bundles: DataFrame, wanted: tuple[str, ...] = WANTED_MEMBERS, skip_damaged: bool = False
+) -> DataFrame:
+    """Entries and wanted-member lines of every bundle (see module doc).
+
+    The bundles are dealt out over all tasks: a Parquet file of many archives
+    would else be read by one. A damaged bundle fails the scan by name; with
+    ``skip_damaged`` what could be read of it is kept and an entry of type
+    ``unreadable`` marks it.
+    """
+    tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = bundles.select("path", "content").repartition(tasks, "path")
+    return dealt.mapInPandas(_scanner(tuple(wanted), skip_damaged), SCAN_SCHEMA)
 
 
 def member_lines(scanned: DataFrame) -> DataFrame:

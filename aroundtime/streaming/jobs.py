@@ -50,25 +50,16 @@ def _located(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dedup
 
 
-def start_poll_dedup(
-    polls: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
+def start_poll_dedup(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct poll row once to the Parquet table ``out``.
 
-    Copies are exact, including ``received_at``, and the feed arrives in
-    ``received_at`` order, so the dedup state only has to span ``horizon`` of
-    arrival time: beyond it a copy is older than the watermark and dropped.
-    The file sink commits each batch once, so a restart neither repeats nor
-    loses rows.
+    Copies are exact, ``received_at`` included. The dedup state has no horizon:
+    files may land in any order, days late or as a backfill, and a poll that
+    was never seen before must not be lost. The state therefore grows with the
+    distinct polls; keep it in the RocksDB state store. The file sink commits
+    each batch once, so a restart neither repeats nor loses rows.
     """
-    # Watermarks need a zoned TIMESTAMP; the same instant count as
-    # received_at, so the conversion does not depend on the session zone.
-    arrival = polls.withColumn("_arrival", F.timestamp_micros(epoch_micros("received_at")))
-    deduped = (
-        arrival.withWatermark("_arrival", horizon)
-        .dropDuplicates([*POLL_COLUMNS, "_arrival"])
-        .drop("_arrival")
-    )
+    deduped = polls.dropDuplicates(POLL_COLUMNS)
     writer = deduped.writeStream.format("parquet").option("path", out).outputMode("append")
     return _start(writer, checkpoint, available_now)
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aroundtime.plans.bundles import CONNECTIVITY, ORDERS, POLLING, bundle_report, load_member, manifest, rejected_rows
-from aroundtime.sources.archive import member_lines, scan_bundles, split_lines
+from aroundtime.sources.archive import csv_fields, member_lines, scan_bundles, split_lines
 from aroundtime.sources.tables import MissingInputError
 
 
@@ -130,3 +130,20 @@ def test_missing_member_is_named(spark):
     df = spark.createDataFrame([("p", len(only), bytearray(only))], "path string, length long, content binary")
     with pytest.raises(MissingInputError, match="dataset/polling.csv"):
         load_member(scan_bundles(df), POLLING)
+
+
+def test_fields_of_any_line():
+    assert csv_fields('a,"b,""c""",') == ["a", 'b,"c"', ""]
+    assert csv_fields("a\rb,c") == ["a\rb", "c"]
+    assert csv_fields('"a\rb"x,,"') == ["a\rbx", "", '"']
+    assert csv_fields("x" * 200_000 + ",y") == ["x" * 200_000, "y"]
+
+
+def test_a_damaged_bundle_fails_by_name(spark, data_root):
+    bundles = spark.read.parquet(f"{data_root}/sf0.01/bundles.parquet")
+    half = bundles.withColumn("content", F.expr("substring(content, 1, cast(length / 2 as int))"))
+    name = half.orderBy("path").first()["path"]
+    with pytest.raises(Exception, match=f"bundle {name} is damaged"):
+        scan_bundles(half.where(F.col("path") == name)).count()
+    kept = scan_bundles(half, skip_damaged=True).where("entry_type = 'unreadable'")
+    assert kept.count() == half.count()

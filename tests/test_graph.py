@@ -10,7 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aroundtime.plans.graph import co_outage_links, connected_components
+from aroundtime.operators.components import connected_components
+from aroundtime.plans.graph import co_outage_links
 
 BASE = datetime(2024, 1, 1)
 
@@ -51,3 +52,11 @@ def test_components_match_pair_graph(spark, rows, limit):
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     got = {r["v"]: (r["label"], r["n"]) for r in labels.join(sizes, "label").collect()}
     assert got == brute_force(rows)
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("id as src", "id + 1 as dst")
+    edges = chain.unionByName(spark.createDataFrame([(900, 901), (901, 901), (950, 950)], "src long, dst long"))
+    labels = {r["v"]: r["label"] for r in connected_components(edges).collect()}
+    assert labels == {**{i: 0 for i in range(301)}, 900: 900, 901: 900, 950: 950}
+    assert connected_components(edges.where("false")).count() == 0

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timedelta
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from aroundtime.plans.approx import approx_device_gap_quantiles, approx_hourly_active_devices, heavy_hitters
 from aroundtime.plans.devices import hourly_active_devices, poll_time_gaps
-from aroundtime.plans.learning import SHARE_COLUMNS, device_error_profile_clusters, missed_order_model
+from aroundtime.plans.learning import (
+    SHARE_COLUMNS,
+    device_error_forecast,
+    device_error_profile_clusters,
+    missed_order_model,
+    poll_anomaly_scores,
+)
 from aroundtime.plans.report import distinct_orders, order_context_report
 from aroundtime.sources.tables import load_dataset, read_table
 
@@ -67,3 +75,24 @@ def test_missed_order_model_scores_every_order(spark, data_root):
     assert pdf.p_missed.between(0, 1).all()
     assert (pdf.held_out == (pdf.order_id % 5 == 0)).all()
     assert auc is None or 0.0 <= auc <= 1.0
+
+
+def test_forecasts_end_with_the_arrivals(spark, data_root):
+    polls = spark.read.parquet(f"{data_root}/sf0.01/polls.parquet")
+    forecast = device_error_forecast(polls)
+    latest = polls.agg(F.max("received_at")).first()[0]
+    assert forecast.count() > 0
+    assert forecast.agg(F.max("forecast_hour")).first()[0] <= latest + timedelta(hours=1)
+    assert forecast.where("forecast_errors < 0 or forecast_errors > recent_errors").count() == 0
+
+
+def test_a_planted_anomaly_ranks_first(spark):
+    start = datetime(2026, 3, 2)
+    rows = [("steady", start + timedelta(seconds=30 * i)) for i in range(120 * 48)]
+    rows += [("steady", start + timedelta(hours=20, milliseconds=500 * i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "device_id string, creation_time timestamp_ntz").withColumns(
+        {"status_code": F.lit(200), "error_code": F.lit(None).cast("string")}
+    )
+    scores = poll_anomaly_scores(df).orderBy(F.desc("score")).collect()
+    assert scores[0]["hour"] == start + timedelta(hours=20)
+    assert scores[0]["score"] < 10_000 and scores[1]["score"] < scores[0]["score"] / 10

@@ -66,7 +66,6 @@ def test_running_window_matches_plain_window(spark, rows):
             Running("next_min", "min", F.col("v"), reverse=True),
         ],
         bucket_seconds=3600,
-        target_rows=3,
     ).toPandas()
     pdf = pd.DataFrame([(k, m, i, v) for i, (k, m, v) in enumerate(rows) if m is not None], columns=["k", "m", "seq", "v"])
     for r in got.itertuples():
@@ -100,7 +99,6 @@ def test_asof_and_interval_join_match_all_pairs(spark, events, anchors):
         direction="both",
         values={"n": F.count(F.lit(1))},
         bucket_seconds=3600,
-        target_rows=4,
     )
     got = {r["id"]: r for r in both.collect()}
     pairs = interval_join(
@@ -110,7 +108,7 @@ def test_asof_and_interval_join_match_all_pairs(spark, events, anchors):
     got_pairs = {r["id"]: r["count"] for r in pairs}
     edges = window_edge_counts(
         an, ev, anchor_id="id", anchor_key="ak", anchor_time="at", event_key="k", event_time="t",
-        windows={"w": (-30 * 60_000_000, 10 * 60_000_000)}, bucket_seconds=3600, target_rows=5,
+        windows={"w": (-30 * 60_000_000, 10 * 60_000_000)}, bucket_seconds=3600,
     ).collect()
     got_edges = {r["id"]: r["w"] for r in edges}
     for i, (k, m) in enumerate(anchors):
@@ -136,7 +134,7 @@ def test_trailing_counts_match_direct_range(spark, rows):
     df = _events(spark, rows).where(F.col("k").isNotNull())
     got = trailing_count_halo(
         df, keys=["k"], time_col="t", span_seconds=600, counts={"n": F.lit(1), "s": F.col("v")},
-        bucket_seconds=7200, target_rows=3,
+        bucket_seconds=7200,
     ).collect()
     located = [(k, m, v) for (k, m, v) in rows if k is not None and m is not None]
     for r in got:
@@ -146,9 +144,8 @@ def test_trailing_counts_match_direct_range(spark, rows):
         assert r["s"] == sum(v for _, v in window)
 
 
-def test_hot_key_buckets_on_real_polls(spark, data_root):
-    """Every device counts as hot (narrow buckets of its own): results equal
-    the plain all-pairs answer on the smallest tables."""
+def test_nearest_polls_on_real_tables(spark, data_root):
+    """Results equal the plain all-pairs answer on the smallest tables."""
     import duckdb
 
     data_dir = f"{data_root}/sf0.001"
@@ -167,7 +164,6 @@ def test_hot_key_buckets_on_real_polls(spark, data_root):
         event_key="p_device",
         event_time="creation_time",
         direction="both",
-        target_rows=20,
     ).select("order_id", "backward.match_time", F.col("forward.match_time").alias("next_time")).collect()
     expected = duckdb.sql(
         f"""
@@ -183,3 +179,15 @@ def test_hot_key_buckets_on_real_polls(spark, data_root):
         """
     ).fetchall()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_a_broken_clock_does_not_merge_buckets(spark):
+    """A busy key stays spread over its hours when one of its rows lies
+    decades away."""
+    times = [(BASE + timedelta(seconds=20 * i),) for i in range(5000)] + [(datetime(1970, 1, 1),)]
+    df = spark.createDataFrame(times, "t timestamp_ntz").withColumn("k", F.lit("busy"))
+    run = running_window(
+        df, keys=["k"], time_col="t", specs=[Running("n", "sum", F.lit(1))], keep_bucket=True
+    )
+    assert run.groupBy("_rw_b").count().agg(F.max("count")).first()[0] <= 180
+    assert run.agg(F.max("n")).first()[0] == 5001
