@@ -118,13 +118,15 @@ def _verified(batches: Iterable[pd.DataFrame], similarity: float) -> Iterator[pd
     for unit in sorted_units(batches):
         sets = [np.frombuffer(s, dtype=np.uint64) for s in unit["shingles"]]
         size = np.array([len(s) for s in sets], dtype=np.float64)
-        shared = shared_counts(sets).astype(np.float64)
-        union = size[:, None] + size[None, :] - shared
-        linked = (shared >= similarity * union - 1e-6) & comparable(unit)
+        shared, linked = shared_counts(sets), comparable(unit)
         ids, copies = unit["text_id"].to_numpy(), unit["copies"].to_numpy()
-        yield pd.DataFrame(
-            {"src": ids, "dst": ids[roots(linked)], "texts": linked.sum(axis=1), "docs": linked @ copies}
-        )
+        docs = np.zeros(len(sets), dtype=np.int64)
+        for i in range(0, len(sets), 128):  # a strip at a time, to hold few large matrices
+            rows = slice(i, i + 128)
+            common = shared[rows].astype(np.float64)
+            linked[rows] &= common >= similarity * (size[rows, None] + size - common) - 1e-6
+            docs[rows] = linked[rows] @ copies
+        yield pd.DataFrame({"src": ids, "dst": ids[roots(linked)], "texts": linked.sum(axis=1), "docs": docs})
 
 
 def similar_documents(
