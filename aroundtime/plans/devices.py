@@ -376,3 +376,79 @@ def top_error_devices(polls: DataFrame, k: int = 10) -> DataFrame:
 
 def top_error_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_error_devices(_polls(spark, data_dir))
+
+
+def device_status_flapping(connectivity: DataFrame, more_than: int = 3) -> DataFrame:
+    """Hours in which a device's status had changed more than ``more_than``
+    times within the last 60 minutes."""
+    rows = _located(connectivity).where(F.col("status").isin(ONLINE, OFFLINE))
+    changes = running_window(
+        rows.select("device_id", "creation_time", "seq", "status"),
+        keys=["device_id"],
+        time_col="creation_time",
+        tiebreak=["seq"],
+        specs=[Running("_prev", "prev", F.col("status"))],
+    ).where(F.col("_prev.v") != F.col("status"))
+    counted = trailing_count_halo(
+        changes, ["device_id"], "creation_time", 3600, {"_changes": F.lit(1)}, bucket_seconds=4 * 3600
+    )
+    return (
+        counted.where(F.col("_changes") > more_than)
+        .groupBy("device_id", floor_time("creation_time", 3600).alias("hour"))
+        .agg(F.max("_changes").alias("max_changes"), F.min("creation_time").alias("first_at"))
+    )
+
+
+def device_status_flapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_status_flapping(read_table(spark, data_dir, "connectivity_log"))
+
+
+def polls_during_offline(polls: DataFrame, connectivity: DataFrame) -> DataFrame:
+    """Per offline interval, the polls that the device made all the same.
+
+    A device's intervals do not overlap, so each poll belongs at most to the
+    last one that began before it, which a running maximum finds.
+    """
+    intervals = (
+        offline_intervals(connectivity)
+        .where("online_at is null or online_at > offline_at")
+        .select("device_id", "offline_at", "online_at")
+    )
+    answered = F.col("status_code").isNotNull() & (F.col("status_code") != 0)
+    times = _located(polls).groupBy("device_id", "creation_time").agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if(answered).alias("answered")
+    )
+    starts = intervals.select(
+        "device_id",
+        F.col("offline_at").alias("creation_time"),
+        F.struct("offline_at", "online_at").alias("_interval"),
+    )
+    placed = running_window(
+        times.withColumn("_start", F.lit(0)).unionByName(
+            starts.withColumn("_start", F.lit(1)), allowMissingColumns=True
+        ),
+        keys=["device_id"],
+        time_col="creation_time",
+        peers=["_start"],  # a poll at the very start is not inside
+        specs=[Running("_in", "max", F.col("_interval"))],
+    )
+    inside = placed.where(
+        "_start = 0 and _in is not null and (_in.online_at is null or creation_time < _in.online_at)"
+    )
+    counts = inside.groupBy("device_id", F.col("_in.offline_at").alias("offline_at")).agg(
+        F.sum("polls").alias("polls"),
+        F.sum("answered").alias("answered"),
+        F.max(F.when(F.col("answered") > 0, F.col("creation_time"))).alias("last_answered_at"),
+    )
+    return intervals.join(counts, ["device_id", "offline_at"], "left").select(
+        "device_id",
+        "offline_at",
+        "online_at",
+        F.coalesce("polls", F.lit(0)).cast("long").alias("polls"),
+        F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
+        "last_answered_at",
+    )
+
+
+def polls_during_offline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polls_during_offline(_polls(spark, data_dir), read_table(spark, data_dir, "connectivity_log"))

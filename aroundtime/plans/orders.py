@@ -8,8 +8,9 @@ missing id matching other missing ids, as in the report.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import OFFLINE, UNKNOWN_STATUS
@@ -25,7 +26,9 @@ from aroundtime.plans.report import (
     nearest_polls,
     order_anchors,
     order_poll_pairs,
+    pivot_entries,
     status_runs,
+    window_code_counts,
 )
 from aroundtime.sources.tables import read_table
 
@@ -340,3 +343,105 @@ def orders_without_device_polls_job(spark: SparkSession, data_dir: str) -> DataF
         "order_creation_time",
         F.col("_s_k").isNotNull().alias("has_status"),
     )
+
+
+def report_column_stability(
+    anchors: DataFrame, polls: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The report's map keys on each day from ``first`` to ``last`` (both
+    included; by default all days), with the earliest of these days on which
+    each key occurs."""
+    day = F.to_date("order_creation_time")
+    if first is not None:
+        anchors = anchors.where(day >= F.lit(first))
+    if last is not None:
+        anchors = anchors.where(day <= F.lit(last))
+    key = ["window", "family", "value"]
+    counts = window_code_counts(anchors, polls, per=day.alias("day"))
+    daily = (
+        pivot_entries(counts, list(DEFAULT_WINDOWS), per="day")
+        .groupBy("day", *key)
+        .agg(F.sum("n").cast("long").alias("pairs"))
+    )
+    return daily.withColumn("first_day", F.min("day").over(Window.partitionBy(*key))).select(
+        "day",
+        *key,
+        F.concat_ws("_", "family", "window", "value").alias("column_name"),
+        "pairs",
+        "first_day",
+        (F.col("day") == F.col("first_day")).alias("is_new"),
+    )
+
+
+def report_column_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_column_stability(_anchors(spark, data_dir), read_table(spark, data_dir, "polls"))
+
+
+def order_poll_lag_profile(dispatches: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per channel, how long its orders wait for the next poll of their device.
+
+    The percentiles are exact. Lags are counted per value and per second;
+    the counts per second tell in which second each percentile lies, and only
+    the lags of that second are put in order.
+    """
+    orders = dispatches.select(*ANCHOR_COLUMNS, "channel").distinct()
+    nearest = nearest_polls(orders, polls).select("order_id", "next_poll_time")
+    lags = with_key(orders.join(nearest, "order_id", "left"), "channel", "_c").withColumn(
+        "_lag", micros_between("order_creation_time", "next_poll_time")
+    )
+    channel = ["_c_k", "_c_kn"]
+    second = F.floor(F.col("_lag") / F.lit(1_000_000))
+    values = lags.where("_lag is not null").groupBy(*channel, second.alias("_s"), "_lag").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+
+    whole = Window.partitionBy(*channel)
+    seconds = values.groupBy(*channel, "_s").agg(F.sum("_n").alias("_in")).withColumns(
+        {
+            "_upto": F.sum("_in").over(whole.orderBy("_s")),
+            "_all": F.sum("_in").over(whole),
+            "_percent": F.array(*[F.lit(p) for p in (50, 90, 99)]),
+        }
+    )
+    wanted = (
+        seconds.withColumn("_percent", F.explode("_percent"))
+        .withColumn("_place", F.expr("(_percent * _all + 99) div 100 - (_upto - _in)"))
+        .where("_place between 1 and _in")
+        .select(*channel, "_s", "_percent", "_place")
+    )
+    in_second = Window.partitionBy(*channel, "_s", "_percent").orderBy("_lag")
+    percentiles = (
+        values.join(wanted, [*channel, "_s"])
+        .withColumn("_upto", F.sum("_n").over(in_second))
+        .where("_upto >= _place")
+        .groupBy(*channel)
+        .agg(
+            *[
+                (F.min(F.when(F.col("_percent") == p, F.col("_lag"))) / F.lit(1e6)).alias(f"p{p}_seconds")
+                for p in (50, 90, 99)
+            ]
+        )
+    )
+    totals = lags.groupBy(*channel).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("_lag").alias("followed"),
+        F.count_if(F.col("_lag") <= 3 * MINUTE_US).alias("within_3m"),
+        (F.min("_lag") / F.lit(1e6)).alias("min_seconds"),
+        (F.max("_lag") / F.lit(1e6)).alias("max_seconds"),
+    )
+    return totals.join(percentiles, channel, "left").select(
+        F.when(~F.col("_c_kn"), F.col("_c_k")).alias("channel"),
+        "orders",
+        "followed",
+        "within_3m",
+        "min_seconds",
+        "p50_seconds",
+        "p90_seconds",
+        "p99_seconds",
+        "max_seconds",
+    )
+
+
+def order_poll_lag_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    dispatches = read_table(spark, data_dir, "dispatches", [*ANCHOR_COLUMNS, "channel"])
+    return order_poll_lag_profile(dispatches, read_table(spark, data_dir, "polls"))

@@ -141,16 +141,18 @@ def window_code_counts(
     polls: DataFrame,
     windows: Mapping[str, tuple[int, int]] = DEFAULT_WINDOWS,
     match_null_keys: bool = True,
+    per: Column | str = "order_id",
 ) -> DataFrame:
     """Matching polls per (order, status text, error label) and window.
 
     One row per order and (status, error) combination met in the envelope of
     the windows, with ``_n_<window>`` counts. This is the shared, map-side
     aggregated intermediate of the window counts and their key discovery.
+    ``per`` groups by something else of the order than its id, such as its day.
     """
     lo, hi = _envelope(windows)
     pairs = _family_values(order_poll_pairs(anchors, polls, lo, hi, match_null_keys))
-    return pairs.groupBy("order_id", "_status", "_error").agg(
+    return pairs.groupBy(per, "_status", "_error").agg(
         *[
             F.count_if(F.col("_offset_us").between(wlo, whi)).alias(f"_n_{name}")
             for name, (wlo, whi) in windows.items()
@@ -158,7 +160,7 @@ def window_code_counts(
     )
 
 
-def pivot_entries(code_counts: DataFrame, windows: Sequence[str]) -> DataFrame:
+def pivot_entries(code_counts: DataFrame, windows: Sequence[str], per: str = "order_id") -> DataFrame:
     """Explode code counts into (order_id, window, family, value, n), n > 0."""
     structs = []
     for w in windows:
@@ -172,8 +174,8 @@ def pivot_entries(code_counts: DataFrame, windows: Sequence[str]) -> DataFrame:
                 )
             )
     return (
-        code_counts.select("order_id", F.explode(F.array(*structs)).alias("_e"))
-        .select("order_id", "_e.*")
+        code_counts.select(per, F.explode(F.array(*structs)).alias("_e"))
+        .select(per, "_e.*")
         .where(F.col("value").isNotNull() & (F.col("n") > 0))
     )
 

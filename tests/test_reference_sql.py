@@ -30,6 +30,10 @@ ODD_NAMES = [
     "connectivity_transitions",
     "dispatch_key_check",
     "device_id_anomalies",
+    "device_status_flapping",
+    "polls_during_offline",
+    "order_poll_lag_profile",
+    "report_column_stability",
 ]
 
 
