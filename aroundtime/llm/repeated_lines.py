@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aroundtime.config import stable
@@ -25,6 +25,9 @@ CUT_ODDS = 2  # from LEAST_LINES on, one in CUT_ODDS lines ends its chunk
 LONG_LINE_WORDS = 50
 # Shorter chunks repeat by chance (headings, set phrases) and are kept.
 LEAST_WORDS = 10
+# The occurrences of a chunk are spread over this many parts in joins, as one
+# chunk can stand in a large share of all documents. A long has a bit for each.
+PARTS = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -95,6 +98,19 @@ def _without(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "removed_chunks": counts})
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+
+
+def _parts_met() -> Column:
+    """Aggregate: a bit for each part that has rows."""
+    return F.bit_or(F.expr("shiftleft(1L, _part)"))
+
+
+def _each_part(bits: str) -> Column:
+    return F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), p -> getbit({bits}, p) = 1)"))
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with the text that is left when passages found earlier
     in the corpus are removed.
@@ -110,16 +126,41 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hashes = stable(
         source.where("text is not null").mapInPandas(_chunk_hashes, "doc_id long, place int, hash long")
     )
-    repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("hash")
-    suspects = hashes.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    hashes = hashes.withColumn("_part", _part())
+    repeated = (
+        hashes.groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("_n"), _parts_met().alias("_parts"))
+        .where("_n > 1")
+        .select("hash", _each_part("_parts").alias("_part"))
+    )
+    suspects = hashes.join(repeated, ["hash", "_part"]).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     chunks = stable(
-        source.join(suspects, "doc_id").mapInPandas(_chunk_texts, "doc_id long, place int, chunk string")
+        source.join(suspects, "doc_id")
+        .mapInPandas(_chunk_texts, "doc_id long, place int, chunk string")
+        .withColumns({"digest": F.unhex(F.sha2("chunk", 256)), "_part": _part()})
     )
 
-    first = chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("_n"))
+    # Texts are compared here, byte for byte; the occurrences then find their
+    # group by its digest, which must stand for one text only.
+    position = F.struct("doc_id", "place")
+    texts = chunks.groupBy("digest", "chunk").agg(
+        F.min(position).alias("first"), F.count(F.lit(1)).alias("_n"), _parts_met().alias("_parts")
+    )
+    passages = (
+        texts.groupBy("digest")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("_n").alias("_n"),
+            F.bit_or("_parts").alias("_parts"),
+            F.count(F.lit(1)).alias("_texts"),
+        )
+        .where("_n > 1 and _texts = 1")
+        .select("digest", "first", _each_part("_parts").alias("_part"))
+    )
     surplus = (
-        chunks.join(first.where("_n > 1"), "chunk")
-        .where(F.struct("doc_id", "place") != F.col("first"))
+        chunks.drop("chunk")
+        .join(passages, ["digest", "_part"])
+        .where(position != F.col("first"))
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
