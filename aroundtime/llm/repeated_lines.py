@@ -1,9 +1,12 @@
 """Removal of passages that repeat across a corpus.
 
-Texts are cut into chunks of lines. Where a chunk ends depends on the lines
-themselves: a rolling hash over the last line hashes picks the ends, so that a
-shared passage is cut alike wherever it stands. Of each chunk that occurs more
-than once, byte for byte, the first occurrence stays and the others go.
+Passages are stretches of whole lines, found in two ways. From every line, and
+back from every line, the shortest run that reaches ``PASSAGE_WORDS`` words is
+one: together they cover any longer passage to its last line, whatever stands
+around it. Shorter passages are found as chunks: a rolling hash over the last
+line hashes picks where a text is cut, mostly alike wherever a passage stands.
+Of each passage that occurs more than once, byte for byte, the first occurrence
+stays and the others go.
 """
 
 from __future__ import annotations
@@ -21,12 +24,13 @@ from aroundtime.sources.tables import read_table
 WINDOW = 2  # lines under the rolling hash
 LEAST_LINES = 2
 CUT_ODDS = 2  # from LEAST_LINES on, one in CUT_ODDS lines ends its chunk
-# A line of this many words is a passage of its own: it forms a chunk alone.
-LONG_LINE_WORDS = 50
+# Lines with this many words are a passage wherever they stand. One line that
+# has them forms a chunk alone.
+PASSAGE_WORDS = 50
 # Shorter chunks repeat by chance (headings, set phrases) and are kept.
 LEAST_WORDS = 10
-# The occurrences of a chunk are spread over this many parts in joins, as one
-# chunk can stand in a large share of all documents. A long has a bit for each.
+# The occurrences of a passage are spread over this many parts in joins, as one
+# passage can stand in a large share of all documents. A long has a bit for each.
 PARTS = 64
 
 _BASE = 0x9E3779B97F4A7C15
@@ -45,7 +49,7 @@ def line_chunks(text: str) -> list[str]:
         if i >= WINDOW:
             rolling -= hashes[i - WINDOW] * expired
         rolling &= _MASK
-        if line.count(" ") + 1 >= LONG_LINE_WORDS:
+        if line.count(" ") + 1 >= PASSAGE_WORDS:
             if i > start:
                 chunks.append("\n".join(lines[start:i]))
             chunks.append(line)
@@ -61,41 +65,97 @@ def line_chunks(text: str) -> list[str]:
 def removable(chunk: str) -> bool:
     """Whether the chunk is a passage: several lines, or one long line."""
     words = chunk.count(" ") + chunk.count("\n") + 1
-    return words >= LONG_LINE_WORDS or ("\n" in chunk.strip("\n") and words >= LEAST_WORDS)
+    return words >= PASSAGE_WORDS or ("\n" in chunk.strip("\n") and words >= LEAST_WORDS)
+
+
+def _runs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """First and last line of the shortest runs with ``PASSAGE_WORDS`` words
+    from each line on and up to each line. Blank lines neither count nor begin
+    or end a run."""
+    filled = [(i, line.count(" ") + 1) for i, line in enumerate(lines) if line.strip()]
+    end = words = 0
+    for i, count in filled:
+        while words < PASSAGE_WORDS and end < len(filled):
+            words += filled[end][1]
+            end += 1
+        if words < PASSAGE_WORDS:
+            break
+        yield i, filled[end - 1][0]
+        words -= count
+    start = words = 0
+    for i, count in filled:
+        words += count
+        while words - filled[start][1] >= PASSAGE_WORDS:
+            words -= filled[start][1]
+            start += 1
+        if words >= PASSAGE_WORDS:
+            yield filled[start][0], i
+
+
+def passages(text: str) -> dict[tuple[int, int], str]:
+    """The text's passages by their first and last line. They overlap."""
+    lines = text.split("\n")
+    found, first = {}, 0
+    for chunk in line_chunks(text):
+        last = first + chunk.count("\n")
+        if removable(chunk):
+            found[first, last] = chunk
+        first = last + 1
+    for first, last in _runs(lines):
+        if (first, last) not in found:
+            found[first, last] = "\n".join(lines[first : last + 1])
+    return found
+
 
+def _hash(passage: str) -> tuple[int, int]:
+    high, low = divmod(xxhash.xxh3_128_intdigest(passage), 1 << 64)
+    return high - (1 << 63), low - (1 << 63)
 
-def _chunk_hashes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _passage_hashes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [
-            (doc, place, xxhash.xxh3_64_intdigest(chunk) - (1 << 63))
+            (doc, first, last, *_hash(passage))
             for doc, text in zip(batch["doc_id"], batch["text"])
-            for place, chunk in enumerate(line_chunks(text))
-            if removable(chunk)
+            for (first, last), passage in passages(text).items()
         ]
-        yield pd.DataFrame(rows, columns=["doc_id", "place", "hash"])
+        yield pd.DataFrame(rows, columns=["doc_id", "first", "last", "hash", "hash2"])
 
 
-def _chunk_texts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The chunks at ``places`` of each text."""
+def _passage_texts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The passages at ``places`` of each text (null: none)."""
     for batch in batches:
         rows = []
-        for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            chunks = line_chunks(text)
-            rows += [(doc, place, chunks[place]) for place in places]
-        yield pd.DataFrame(rows, columns=["doc_id", "place", "chunk"])
+        for text, places in zip(batch["text"], batch["places"]):
+            if places is None:
+                continue
+            lines = text.split("\n")
+            found = ("\n".join(lines[first : last + 1]) for first, last in places)
+            rows += [(*_hash(passage), passage) for passage in found]
+        yield pd.DataFrame(rows, columns=["hash", "hash2", "passage"])
+
+
+def without(text: str, places: Iterable[tuple[int, int]]) -> tuple[str, int]:
+    """The text without the lines at ``places`` and the blank lines after them,
+    and the number of its chunks that lost lines."""
+    lines = text.split("\n")
+    gone = {i for first, last in places for i in range(first, last + 1)}
+    for i, line in enumerate(lines):
+        if i - 1 in gone and not line.strip():
+            gone.add(i)
+    chunks = [k for k, chunk in enumerate(line_chunks(text)) for _ in range(chunk.count("\n") + 1)]
+    return "\n".join(line for i, line in enumerate(lines) if i not in gone), len({chunks[i] for i in gone})
 
 
 def _without(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text without its chunks at ``places`` (null: none)."""
+    """Each text without its passages at ``places`` (null: none)."""
     for batch in batches:
-        texts, counts = [], []
-        for text, places in zip(batch["text"], batch["places"]):
-            gone = set() if places is None else set(places)
-            if gone:
-                text = "\n".join(c for k, c in enumerate(line_chunks(text)) if k not in gone)
-            texts.append(text)
-            counts.append(len(gone))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "removed_chunks": counts})
+        rows = [
+            (text, 0) if places is None else without(text, places)
+            for text, places in zip(batch["text"], batch["places"])
+        ]
+        left = pd.DataFrame(rows, columns=["text", "removed_chunks"])
+        yield left.assign(doc_id=batch["doc_id"].to_numpy())
 
 
 def _part() -> Column:
@@ -115,54 +175,53 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Every document with the text that is left when passages found earlier
     in the corpus are removed.
 
-    Columns: doc_id, text, removed_chunks. Of equal chunks the one in the
-    document with the smallest id stays, within a document the first; so a
-    copy of a whole document is left with little or no text. Chunks of one
-    short line, or of fewer than ``LEAST_WORDS`` words, always stay. A null
-    text stays null. An empty table gives no row; other columns of ``docs``
-    play no part.
+    Columns: doc_id, text, removed_chunks (how many chunks lost lines). Of
+    equal passages the one in the document with the smallest id stays, within
+    a document the first; so a copy of a whole document is left with little or
+    no text. Lines that two documents share with fewer than ``PASSAGE_WORDS``
+    words in a row go only if they form a chunk in both; a single one, or
+    fewer than ``LEAST_WORDS`` words, always stays. A null text stays null. An
+    empty table gives no row; other columns of ``docs`` play no part.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    hashes = stable(
-        source.where("text is not null").mapInPandas(_chunk_hashes, "doc_id long, place int, hash long")
+    hashes = (
+        source.where("text is not null")
+        .mapInPandas(_passage_hashes, "doc_id long, first int, last int, hash long, hash2 long")
+        .withColumn("_part", _part())
     )
-    hashes = hashes.withColumn("_part", _part())
     repeated = (
         hashes.groupBy("hash")
         .agg(F.count(F.lit(1)).alias("_n"), _parts_met().alias("_parts"))
         .where("_n > 1")
         .select("hash", _each_part("_parts").alias("_part"))
     )
-    suspects = hashes.join(repeated, ["hash", "_part"]).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    chunks = stable(
-        source.join(suspects, "doc_id")
-        .mapInPandas(_chunk_texts, "doc_id long, place int, chunk string")
-        .withColumns({"digest": F.unhex(F.sha2("chunk", 256)), "_part": _part()})
-    )
-
-    # Texts are compared here, byte for byte; the occurrences then find their
-    # group by its digest, which must stand for one text only.
-    position = F.struct("doc_id", "place")
-    texts = chunks.groupBy("digest", "chunk").agg(
-        F.min(position).alias("first"), F.count(F.lit(1)).alias("_n"), _parts_met().alias("_parts")
+    suspects = stable(hashes.join(repeated, ["hash", "_part"]))
+    places = F.collect_list(F.array("first", "last")).alias("places")
+
+    # Texts are compared here, byte for byte: a hash must stand for one only.
+    # This join keeps every document, like the last one, so that Spark shuffles
+    # the texts once for both.
+    key = ["hash", "hash2"]
+    ambiguous = (
+        source.join(suspects.groupBy("doc_id").agg(places), "doc_id", "left")
+        .mapInPandas(_passage_texts, "hash long, hash2 long, passage string")
+        .distinct()
+        .groupBy(key)
+        .count()
+        .where("count > 1")
     )
-    passages = (
-        texts.groupBy("digest")
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("_n").alias("_n"),
-            F.bit_or("_parts").alias("_parts"),
-            F.count(F.lit(1)).alias("_texts"),
-        )
-        .where("_n > 1 and _texts = 1")
-        .select("digest", "first", _each_part("_parts").alias("_part"))
+    kept = (
+        suspects.groupBy(key)
+        .agg(F.min(F.struct("doc_id", "last")).alias("kept"), _parts_met().alias("_parts"))
+        .select(*key, "kept", _each_part("_parts").alias("_part"))
     )
+    # An occurrence that overlaps the first one is part of what stays.
     surplus = (
-        chunks.drop("chunk")
-        .join(passages, ["digest", "_part"])
-        .where(position != F.col("first"))
+        suspects.join(kept, [*key, "_part"])
+        .where("doc_id != kept.doc_id or first > kept.last")
+        .join(F.broadcast(ambiguous), key, "left_anti")
         .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(places)
     )
     return source.join(surplus, "doc_id", "left").mapInPandas(_without, "doc_id long, text string, removed_chunks int")
 

@@ -96,14 +96,35 @@ def test_repeated_passages_stay_once(spark):
     after = {i: r["text"] for i, r in rows.items()}
     assert [i for i in after if after[i] and long_line in after[i]] == [0]
     assert after[4] == texts[4][1]
-    # The ends of a passage may share a chunk with the lines around it.
     for i in (5, 6, 7):
-        left = set(several.split("\n")) & set(after[i].split("\n"))
-        assert len(left) <= 8
+        assert not set(several.split("\n")) & set(after[i].split("\n"))
         assert set(own[i].split("\n")) <= set(after[i].split("\n"))
     assert after[8] is None and after[9] == "" and after[10] == after[11] == "same heading"
 
 
+def test_passages_of_few_short_lines_go_whatever_stands_around_them(spark):
+    r = random.Random(3)
+    shared = [[prose(r, 55 // n + 1) for _ in range(n)] for n in (2, 3, 4) for _ in range(10)]
+    shared += [[prose(r, n) for n in (45, 10, 4)], [prose(r, n) for n in (4, 10, 45)], [prose(r, 60), "", prose(r, 7)]]
+    own = [[prose(r, r.randrange(5, 40)) for _ in range(r.randrange(1, 6))] for _ in range(4 * len(shared))]
+    texts = []
+    for k, passage in enumerate(shared):
+        texts.append((2 * k, "\n".join(own[4 * k] + passage + own[4 * k + 1])))
+        texts.append((2 * k + 1, "\n".join(own[4 * k + 2] + passage + own[4 * k + 3])))
+    after = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, texts)).collect()}
+    for k in range(len(shared)):
+        assert after[2 * k] == texts[2 * k][1]
+        assert after[2 * k + 1] == "\n".join(own[4 * k + 2] + own[4 * k + 3])
+
+
+def test_a_passage_that_repeats_itself_stays_once(spark):
+    r = random.Random(5)
+    line, copied = prose(r, 20), "\n".join([prose(r, 60), prose(r, 12), "", prose(r, 80), ""])
+    texts = [(0, "\n".join([line] * 9)), (1, copied), (2, copied)]
+    after = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert after == {0: "\n".join([line] * 3), 1: copied, 2: ""}
+
+
 def test_chunks_give_the_text_again():
     r = random.Random(2)
     for text in ["", "\n", "\n\n a\n", prose(r, 70), "\n".join(prose(r, r.randrange(0, 70)) for _ in range(300))]:
