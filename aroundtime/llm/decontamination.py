@@ -3,7 +3,8 @@
 The items form an inverted index with BM25 weights. Every passage of every
 document is a query to it: block-max WAND finds all items that score above a
 threshold while it skips those that can't. What it finds is verified by the
-share of the item's question and of its answer that the document contains.
+share of the item's question and of its answer that the document contains, or
+by that of the whole item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ PART = 48  # words of an item that are indexed as one entry; they fit into one p
 SCORE = 0.6  # of the score that the entry itself would get
 OVERLAP = 0.5  # of the question's and of the answer's word n-grams
 WORDS = 5
+# One changed word can spoil most n-grams of an answer of up to this many words,
+# so its single words count too, where the document has them after the question.
+SHORT = 13
+WHOLE = 0.8  # of all the item's n-grams; it is then contained even without its answer
 K1, B = 1.2, 0.75
 BLOCK = 32  # postings with a common upper bound
 REGIONS = 32  # of the entries, for a first test of whole passages
@@ -53,7 +58,7 @@ class ItemIndex:
     """Inverted index of benchmark items (id and text)."""
 
     def __init__(self, ids: Sequence[int], texts: Sequence[str]) -> None:
-        self.ids, self.owner, self.grams = list(ids), [], []
+        self.ids, self.owner, self.sides = list(ids), [], []
         entries: list[np.ndarray] = []
         for part, block in word_blocks(texts):
             for k, (a, b) in enumerate(zip(block.first[:-1], block.first[1:])):
@@ -61,11 +66,10 @@ class ItemIndex:
                 entries += parts
                 self.owner += [part.start + k] * len(parts)
         for side in zip(*map(question_and_answer, texts)):
-            sets = []  # per item: length and hashes of its n-grams
+            words = []  # of each item
             for _, block in word_blocks(side):
-                for a, b in zip(block.first[:-1], block.first[1:]):
-                    sets.append((min(WORDS, b - a), np.unique(ngram_hashes(block.hashes[a:b], WORDS))))
-            self.grams.append(sets)
+                words += [block.hashes[a:b].copy() for a, b in zip(block.first[:-1], block.first[1:])]
+            self.sides.append(words)
         self._weigh(entries)
 
     def _weigh(self, entries: list[np.ndarray]) -> None:
@@ -167,25 +171,44 @@ class ItemIndex:
         contain, with the shares of question and answer found."""
         own: dict[int, np.ndarray] = {}
 
-        def share(n: int, grams: np.ndarray) -> float:
+        def share(words: np.ndarray) -> float:
+            n = min(WORDS, len(words))
             if not n:
                 return 1.0
             if n not in own:
                 own[n] = ngram_hashes(hashes, n)
-            return float(np.isin(grams, own[n]).mean())
+            return float(np.isin(np.unique(ngram_hashes(words, n)), own[n]).mean())
 
         for item in sorted({self.owner[e] for e in entries}):
-            question, answer = (share(*side[item]) for side in self.grams)
-            if min(question, answer) >= OVERLAP:
+            words = [side[item] for side in self.sides]
+            question, answer = map(share, words)
+            if question >= OVERLAP > answer and len(words[1]) <= SHORT:
+                answer = max(answer, words_after(*words, hashes))
+            if min(question, answer) >= OVERLAP or share(np.concatenate(words)) >= WHOLE:
                 yield self.ids[item], question, answer
 
 
+def words_after(question: np.ndarray, answer: np.ndarray, document: np.ndarray) -> float:
+    """Largest share of the answer's words that stand where the answer would,
+    judging by an n-gram of the question in the document."""
+    n = min(WORDS, len(question))
+    if not n:
+        return 0.0
+    grams, places = np.unique(ngram_hashes(question, n), return_index=True)
+    found = ngram_hashes(document, n)
+    at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+    met = np.flatnonzero(grams[at] == found)
+    starts = np.unique(met - places[at[met]] + len(question))
+    near = (document[max(0, a - 1) : max(0, a + len(answer) + 1)] for a in starts)
+    return max((float(np.isin(answer, words).mean()) for words in near), default=0.0)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Columns: doc_id, item_id, question_overlap and answer_overlap (shares of
-    the item's five-word runs found in the document; 1 for a part without
-    words). ``docs`` has doc_id and text, ``items`` item_id and text; null
+    the item's five-word runs found in the document, for a short answer also
+    of its words after the question; 1 for a part without words). ``docs`` has doc_id and text, ``items`` item_id and text; null
     texts and items without words match nothing. A document without any leak
     has no row.
     """

@@ -108,3 +108,21 @@ def test_leaks(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     assert find_leaks(docs, nothing).count() == 0
+
+
+def test_items_with_an_edited_or_missing_answer(spark):
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefghij", k=6)) for _ in range(200)]
+    question, answer, rest = words[:16], words[16:25], words[25:]
+    long_question = words[100:140]
+    items = [(1, f"{' '.join(question)}? {' '.join(answer)}."), (2, f"{' '.join(long_question)}? yes.")]
+    texts = [
+        rest[:30] + question + answer[:4] + ["changed"] + answer[5:] + rest[30:60],
+        rest[:30] + long_question + rest[30:60],
+        rest[:30] + question + rest[30:60],  # the question with another answer
+        answer + rest[:30] + question + rest[30:60],  # the answer elsewhere, edited
+    ]
+    texts[3][4] = "changed"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2)}
