@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that stand in an earlier one. A document
     that had nothing else goes."""
-    cleaned = remove_repeated_lines(docs).where("removed_chunks = 0 or trim(text) != ''")
+    cleaned = remove_repeated_lines(docs).where(F.expr("removed_chunks = 0") | F.col("text").rlike(r"\S"))
     rest = docs.drop("text", "n_chars")
     with_text = rest.join(cleaned.select("doc_id", "text"), "doc_id")
     return with_text.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

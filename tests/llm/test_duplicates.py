@@ -13,6 +13,7 @@ import pytest
 from aroundtime.llm.exact_duplicates import exact_duplicates
 from aroundtime.llm.repeated_lines import line_chunks, remove_repeated_lines
 from aroundtime.llm.similar_documents import prefix_length, similar_documents
+from corpus_pipeline import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, label string, size long, hash string"
 
@@ -125,6 +126,13 @@ def test_a_passage_that_repeats_itself_stays_once(spark):
     assert after == {0: "\n".join([line] * 3), 1: copied, 2: ""}
 
 
+def test_copies_leave_no_fragment_in_the_pipeline(spark):
+    r = random.Random(7)
+    text = "\n".join(["", "", prose(r, 60), prose(r, 12), prose(r, 80), ""])
+    docs = spark.createDataFrame([(i, text, len(text)) for i in range(3)], "doc_id long, text string, n_chars long")
+    assert [tuple(d) for d in drop_repeated_passages(spark, docs, "").collect()] == [(0, text, len(text))]
+
+
 def test_chunks_give_the_text_again():
     r = random.Random(2)
     for text in ["", "\n", "\n\n a\n", prose(r, 70), "\n".join(prose(r, r.randrange(0, 70)) for _ in range(300))]:
