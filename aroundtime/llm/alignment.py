@@ -18,6 +18,7 @@ import hashlib
 import itertools
 import json
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from aroundtime.config import stable
+from aroundtime.config import checkpoint_root
 from aroundtime.llm.bpe import default_vocabulary
 from aroundtime.llm.textblocks import text_slices
 from aroundtime.sources.tables import read_table
@@ -261,7 +262,10 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     byte, has no tokens: zeros and an empty digest. Repeated rows count each
     time, other columns play no part, and an empty table gives no row.
     """
-    aligned = stable(_aligned(docs, definition, model))
+    # Parquet packs the links, small numbers, far closer than a checkpoint.
+    folder = f"{checkpoint_root(docs.sparkSession)}/aligned-{uuid.uuid4().hex}"
+    _aligned(docs, definition, model).write.parquet(folder)
+    aligned = docs.sparkSession.read.parquet(folder)
     pairs = aligned.where("pairs is not null").select("block", F.posexplode("pairs").alias("place", "pair"))
     pairs = pairs.select("block", "place", "pair.*")
     totals = pairs.groupBy("a", "b").agg(F.sum("n").alias("count"))
