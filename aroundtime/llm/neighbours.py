@@ -28,7 +28,7 @@ from aroundtime.sources.tables import read_table
 NEIGHBOURS = 48  # in a list of the graph
 TREES = 4  # random partitions that the lists start from
 CELL = 2048  # vectors compared with each other in a cell, at most about
-PART = 8192  # lists that a task works on with one set of vectors
+PART = 16_384  # lists that a task works on with one set of vectors
 CHANGING = 0.15  # the graph is finished when a smaller share of its entries is new
 POOL = 64  # nearest vectors that a search keeps, and visits
 SEARCH_PART = 512  # searches that a task works on with one set of vectors
@@ -54,7 +54,7 @@ def _prepare(batches: Iterable[pd.DataFrame], bits: int) -> Iterator[pd.DataFram
 
 
 def _units(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.float16).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(b"".join(column), dtype=np.float16).reshape(len(column), -1)
 
 
 def _lists(target: np.ndarray, near: np.ndarray, score: np.ndarray, fresh: np.ndarray, size: int) -> pd.DataFrame:
@@ -79,7 +79,7 @@ def _lists(target: np.ndarray, near: np.ndarray, score: np.ndarray, fresh: np.nd
 def _within_cells(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """For each vector its nearest ones in the cell."""
     for cell in sorted_units(batches):
-        nodes, unit = cell["node"].to_numpy(), _units(cell["unit"])
+        nodes, unit = cell["node"].to_numpy(), _units(cell["unit"]).astype(np.float32)
         size_here = min(size, len(nodes) - 1)
         if size_here:
             score = unit @ unit.T
@@ -133,7 +133,8 @@ class _Comparisons:
             targets = members = np.column_stack((members, own))
             fresh = np.column_stack((np.stack(work["fresh"].to_numpy()), np.zeros(len(work), dtype=bool)))
             useful = fresh[:, :, None] | fresh[:, None, :]
-        score = self.unit[targets] @ self.unit[members].transpose(0, 2, 1)
+        unit = self.unit[members].astype(np.float32)
+        score = (unit if siblings else self.unit[targets].astype(np.float32)) @ unit.transpose(0, 2, 1)
         better = (score > self.worst[targets][:, :, None]) & (targets[:, :, None] != members[:, None, :]) & useful
         row, i, j = np.nonzero(better)
         self.found.append((self.ids[targets[row, i]], self.ids[members[row, j]], score[row, i, j]))
