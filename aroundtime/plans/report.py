@@ -596,10 +596,13 @@ def write_order_context_report(
 ) -> None:
     """Run the report over the tables in ``data_dir`` and write it as a CSV
     folder with a header (one column per map key); an earlier report at
-    ``out_path`` is replaced only with ``replace``."""
+    ``out_path`` is replaced only with ``replace``. Error codes that would make
+    clashing columns fail the run, wherever they occur."""
+    from aroundtime.plans.quality import check_error_codes
     from aroundtime.sources.csvio import write_report_csv
 
     dispatches, polls, connectivity = _tables(spark, data_dir)
+    check_error_codes(polls)
     report = order_context_report(dispatches, polls, connectivity, check_keys=check_keys)
     write_report_csv(report, out_path, replace=replace)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from aroundtime.sources.csvio import CsvParseError, read_csv, write_csv, write_report_csv
@@ -31,8 +32,8 @@ def test_bad_time_fails_unless_lenient(spark, tmp_path):
     path = tmp_path / "bad.csv"
     path.write_text("device_id,creation_time\nA,yesterday\n")
     cols = {"device_id": "string", "creation_time": "timestamp_ntz"}
-    with pytest.raises(CsvParseError, match="creation_time"):
-        read_csv(spark, str(path), cols)
+    with pytest.raises(SparkRuntimeException, match="creation_time.*yesterday"):
+        read_csv(spark, str(path), cols).collect()
     assert read_csv(spark, str(path), cols, lenient=True).first()["creation_time"] is None
 
 

@@ -34,6 +34,8 @@ ODD_NAMES = [
     "polls_during_offline",
     "order_poll_lag_profile",
     "report_column_stability",
+    "order_event_trail",
+    "report_settling_time",
 ]
 
 
