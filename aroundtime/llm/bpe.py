@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from aroundtime.llm.textblocks import SpanHasher, classify, code_points, text_slices
 from aroundtime.sources.tables import read_table
 
-TABLE_WORDS = 1_000_000  # distinct words kept between blocks of texts
+TABLE_WORDS = 200_000  # distinct words kept between blocks of texts
 
 _EDGE, _SPACE, _LETTER, _NUMBER, _OTHER = range(5)
 
@@ -69,6 +69,19 @@ def word_starts(points: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def differ(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Whether each span of ``points`` has other characters than the span
+    whose number ``model`` gives."""
+    length = ends - starts
+    out = length != length[model]
+    owner = np.flatnonzero(~out & (model != np.arange(len(model))))
+    size = length[owner]
+    shift = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    same = points[np.repeat(starts[owner], size) + shift] == points[np.repeat(starts[model[owner]], size) + shift]
+    out[np.repeat(owner, size)[~same]] = True
+    return out
+
+
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in the vocabulary: printable
     Latin-1 characters for themselves, the others from U+0100 on."""
@@ -99,7 +112,7 @@ class BytePairs:
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.pieces))]
         self.added = added
         self.reserved = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
-        self.table: dict[int, bytes] = {}
+        self.table: dict[str, bytes] = {}
         self.hasher = SpanHasher()
 
     def _word(self, word: str) -> bytes:
@@ -113,16 +126,21 @@ class BytePairs:
         ends = np.append(starts[1:], len(points))
         real = ~np.isin(starts, begins - 1)
         starts, ends = starts[real], ends[real]
-        hashes, first, place = np.unique(
+        _, first, place = np.unique(
             self.hasher.spans(self.hasher.sums(points), starts, ends), return_index=True, return_inverse=True
         )
+        # A word that only shares the hash of another is a distinct word too.
+        other = np.flatnonzero(differ(points, starts, ends, first[place]))
+        place[other] = len(first) + np.arange(len(other))
+        first = np.concatenate((first, other))
         if len(self.table) > TABLE_WORDS:
             self.table = {}
         encoded, text = [], "\n" + "\n".join(texts)
-        for h, a, b in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
-            ids = self.table.get(h)
+        for a, b in zip(starts[first].tolist(), ends[first].tolist()):
+            word = text[a:b]
+            ids = self.table.get(word)
             if ids is None:
-                ids = self.table[h] = self._word(text[a:b])
+                ids = self.table[word] = self._word(word)
             encoded.append(ids)
         # Join by position: copy each word's run of ids to where it belongs.
         size = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
@@ -190,11 +208,26 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """``docs`` (doc_id, text) as (doc_id, ids, text), with the text that the
+    ids decode to. One Python worker does both, with a single vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = BytePairs(shared.value)
+        for batch in batches:
+            texts = batch["text"].fillna("").tolist()
+            for part in text_slices(texts):
+                ids = pairs.encode(texts[part])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "ids": ids, "text": [*map(pairs.decode, ids)]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary, text string")
+
+
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text
     decoded from them, to compare runs or check a round trip."""
-    decoded = decode_documents(encode_documents(docs, definition), definition)
-    return decoded.select(
+    return round_trip(docs, definition).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

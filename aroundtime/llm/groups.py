@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 def in_block_pairs(members: DataFrame, group: str, member: str, size: str, block_rows: int) -> DataFrame:
     """Rows of ``members`` once per unit they take part in, grouped by unit.
 
-    ``size`` is the column with the group's number of members. Adds ``_unit``,
+    ``size`` is the column with the group's size: its number of members, or
+    more where they are large, so that a unit fits in memory. Adds ``_unit``,
     ``_block`` (the row's own) and ``_cross`` (the unit compares two different
     blocks, not one with itself).
     """

@@ -29,6 +29,7 @@ RECALL = 0.9999
 TREES = 16
 LABEL = 8  # hash minima in a trie label
 BLOCK_ROWS = 1024  # members of a group that are compared in one task
+ROW_NGRAMS = 500  # a longer text counts as several members
 # Texts that share a prefix are compared by their sketches of TREES x LABEL
 # minima first. Their estimate of the similarity has a standard deviation of
 # 0.035 at 0.8, so that a link falls below this margin once in 100,000 times.
@@ -69,7 +70,7 @@ def _sign(words: int, prefix: int):
                 for k in range(len(block.first) - 1):
                     hashes = block.hashes[block.first[k] : block.first[k + 1]]
                     if not len(hashes):
-                        rows.append((None, None, None, None))
+                        rows.append((None, None, None, None, None))
                         continue
                     minima = hash_minima(ngram_hashes(hashes, words), factors, offsets)
                     label = tree.copy()
@@ -78,9 +79,9 @@ def _sign(words: int, prefix: int):
                     place = np.arange(1, len(hashes) + 1, dtype=np.uint64)
                     same = [int(mixed(hashes * np.uint64(2 * s + 1) + place).sum()) for s in (0, 1)]
                     sketch = (minima * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
-                    rows.append((*(np.array(same, np.uint64).view(np.int64)), label.view(np.int64), sketch.tobytes()))
-                out = pd.DataFrame(rows, columns=["same_1", "same_2", "labels", "sketch"])
-                out["same_1"], out["same_2"] = out["same_1"].astype("Int64"), out["same_2"].astype("Int64")
+                    rows.append((*(np.array(same, np.uint64).view(np.int64)), label.view(np.int64), sketch.tobytes(), len(hashes)))
+                out = pd.DataFrame(rows, columns=["same_1", "same_2", "labels", "sketch", "words"])
+                out = out.astype({"same_1": "Int64", "same_2": "Int64", "words": "Int64"})
                 out.insert(0, "doc_id", batch["doc_id"].to_numpy()[part])
                 yield out
 
@@ -153,13 +154,13 @@ def similar_documents(
     signed = stable(
         source.mapInPandas(
             _sign(words, prefix_length(similarity, recall)),
-            "doc_id long, same_1 long, same_2 long, labels array<long>, sketch binary",
+            "doc_id long, same_1 long, same_2 long, labels array<long>, sketch binary, words long",
         )
     )
     texts = stable(
         signed.where("same_1 is not null")
         .groupBy("same_1", "same_2")
-        .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.max("words").alias("words"))
     )
     unique = signed.join(texts.select("text_id"), F.col("doc_id") == F.col("text_id"), "left_semi")
 
@@ -183,8 +184,10 @@ def similar_documents(
     near = stable(connected_components(candidates).select(F.col("v").alias("text_id"), F.col("label").alias("near")))
 
     # All texts of a candidate group are compared on their full n-gram sets.
-    sizes = near.groupBy("near").agg(F.count(F.lit(1)).alias("size"))
-    placed = near.join(sizes, "near").join(texts.select("text_id", "copies"), "text_id")
+    grouped = near.join(texts.select("text_id", "copies", "words"), "text_id")
+    members = F.greatest(F.lit(1), F.ceil(F.col("words") / ROW_NGRAMS))
+    sizes = near.join(texts, "text_id").groupBy("near").agg(F.sum(members).alias("size"))
+    placed = grouped.join(sizes, "near").drop("words")
     sets = placed.join(source, F.col("text_id") == F.col("doc_id")).drop("doc_id").mapInPandas(
         lambda batches: _shingle_sets(batches, words),
         "text_id long, near long, size long, copies long, shingles binary",

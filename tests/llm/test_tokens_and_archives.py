@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from aroundtime.config import checkpoint_root
-from aroundtime.llm.bpe import BytePairs, decode_documents, default_vocabulary, encode_documents, read_definition
+from aroundtime.llm.bpe import BytePairs, decode_documents, default_vocabulary, encode_documents, read_definition, round_trip
 from aroundtime.llm.chat import conversation_digests, escape, format_conversations, unescape
 from aroundtime.llm.decontamination import find_leaks
 from aroundtime.llm.warc import read_records, write_archives
@@ -36,12 +36,29 @@ def test_ids_equal_the_library(vocabulary):
         assert own.decode(packed) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_with_equal_hashes_stay_apart(vocabulary):
+    """These sequences and their complements collide in any polynomial hash
+    modulo a power of two."""
+    own, library = BytePairs(vocabulary), Tokenizer.from_str(vocabulary)
+    for size in (1024, 2048):
+        word = "".join("ab"[bin(i).count("1") % 2] for i in range(size))
+        other = word.translate(str.maketrans("ab", "ba"))
+        text = f"{word} {other} {word} plain {other}"
+        for packed in own.encode([text, f"{other} {word}"])[:1] + own.encode([text]):
+            assert np.frombuffer(packed, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+            assert own.decode(packed) == text
+
+
 def test_encoding_documents(spark, vocabulary):
     texts = [*odd_texts(50), None, ""]
     docs = spark.createDataFrame([(i, t, b"x") for i, t in enumerate(texts)], "doc_id long, text string, ids binary")
     back = {r["doc_id"]: r["text"] for r in decode_documents(encode_documents(docs, vocabulary), vocabulary).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
     assert encode_documents(docs.where("false"), vocabulary).count() == 0
+    encoded = {r["doc_id"]: r["ids"] for r in encode_documents(docs, vocabulary).collect()}
+    assert {r["doc_id"]: (r["ids"], r["text"]) for r in round_trip(docs, vocabulary).collect()} == {
+        i: (encoded[i], t) for i, t in back.items()
+    }
 
 
 def test_chat_round_trip(spark, vocabulary):
