@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aroundtime.config import checkpoint_root
-from aroundtime.llm.bpe import decode_documents, default_vocabulary, encode_documents, read_definition
+from aroundtime.llm.bpe import default_vocabulary, read_definition, round_trip
 from aroundtime.llm.decontamination import find_leaks
 from aroundtime.llm.repeated_lines import remove_repeated_lines
 from aroundtime.llm.similar_documents import similar_documents
@@ -53,8 +53,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document (packed little-endian 32-bit integers), their
     number, and the text that they decode to."""
-    definition = read_definition(default_vocabulary())
-    decoded = decode_documents(encode_documents(docs, definition), definition)
+    decoded = round_trip(docs, read_definition(default_vocabulary()))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 
