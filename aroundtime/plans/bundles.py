@@ -188,6 +188,19 @@ def rejected_rows(scanned: DataFrame) -> DataFrame:
     return out
 
 
+def member_counts(scanned: DataFrame) -> DataFrame:
+    """Accepted and rejected data lines (path, member, accepted, rejected) of
+    every wanted member that a bundle holds as a regular file."""
+    held = scanned.where((F.col("line_no") == 0) & (F.col("entry_type") == "file") & F.col("member").isin(*WANTED_MEMBERS))
+    counts = held.select("path", "member", F.lit(0).alias("accepted"), F.lit(0).alias("rejected"))
+    for spec in SPECS.values():
+        bad = _typed(spec)[1].isNotNull().cast("int")
+        counts = counts.unionByName(
+            data_lines(scanned, spec.member).select("path", "member", (1 - bad).alias("accepted"), bad.alias("rejected"))
+        )
+    return counts.groupBy("path", "member").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+
+
 def manifest(bundles: DataFrame, scanned: DataFrame, check: bool = True) -> DataFrame:
     """One row per bundle: wanted members present and missing, ignored
     entries, data lines and rejected lines."""
