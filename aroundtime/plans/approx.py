@@ -3,33 +3,25 @@
 * distinct devices per hour: HyperLogLog++ (``approx_count_distinct``);
 * gap quantiles per device: Greenwald-Khanna summaries
   (``percentile_approx``), with a rank error of 1/accuracy;
-* the busiest failing devices: a Misra-Gries summary of k counters per
-  partition, merged by summing; every estimate is low by at most
-  E / (k + 1), where E is the number of failed polls.
+* the busiest failing devices: a frequent-items sketch (``approx_top_k``) of
+  ``TRACKED`` items; an estimate is off by at most 3.5 / TRACKED of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aroundtime.config import ship_by_value
-
 from aroundtime.functions.timecols import floor_time
 from aroundtime.plans.devices import poll_time_gaps
 from aroundtime.sources.tables import read_table
 
-ship_by_value(__name__)
-
 # Relative standard deviation of the HyperLogLog++ estimate.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 10_000
-# Counters per Misra-Gries summary.
-HEAVY_HITTER_COUNTERS = 4_096
+# Items that the frequent-items sketch tracks.
+TRACKED = 10_000
 
 
 def approx_hourly_active_devices(polls: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -67,35 +59,11 @@ def approx_device_gap_quantiles_job(spark: SparkSession, data_dir: str) -> DataF
     return approx_device_gap_quantiles(read_table(spark, data_dir, "polls"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtracting the (k+1)-th largest count keeps at most k
-                # counters and lowers each by at most E / (k + 1) overall.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, key: str, top: int, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Approximate ``top`` most frequent values of ``key`` in one pass.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` entries in a
-    Pandas map over Arrow batches; summaries are summed per key (at most
-    ``counters`` rows per partition cross the shuffle) and the ``top``
-    largest are kept.
-    """
-    summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, n long"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("n").cast("long").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col("key").asc()).limit(top)
+def heavy_hitters(keys: DataFrame, key: str, top: int, counters: int = TRACKED) -> DataFrame:
+    """Approximate ``top`` most frequent values of ``key`` (key, n) in one pass,
+    with a sketch of ``counters`` items per task."""
+    found = keys.agg(F.expr(f"approx_top_k(`{key}`, {top}, {counters})").alias("_top"))
+    return found.select(F.inline("_top")).select(F.col("item").alias("key"), F.col("count").alias("n"))
 
 
 def approx_top_error_devices(polls: DataFrame, top: int = 100) -> DataFrame:

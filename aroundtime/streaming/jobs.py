@@ -112,21 +112,45 @@ def read_device_latest_status(spark: SparkSession, out: str) -> DataFrame:
     return changelog.read_current(spark, out, ["device_id"])
 
 
-def start_error_alerts(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Polls and failed polls per device and 5-minute window of event time."""
+def _write_alerts(out: str, min_polls: int):
+    """Writes the batch's windows that are alerts, and withdraws earlier alerts
+    of its windows that no longer are."""
+    keys = ["device_id", "window_start"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        holds = (F.col("polls") >= min_polls) & (F.col("errors") * 2 >= F.col("polls"))
+        raised = batch.sparkSession.read.schema(_ALERTS).parquet(out).select(*keys).distinct()
+        alerts = batch.where(holds).withColumn("raised", F.lit(True))
+        withdrawn = batch.where(~holds).join(raised, keys, "left_semi").withColumn("raised", F.lit(False))
+        changelog.writer(out)(alerts.unionByName(withdrawn), batch_id)
+
+    return write
+
+
+_ALERTS = "device_id string, window_start timestamp_ntz, polls bigint, errors bigint, raised boolean, batch_id bigint"
+
+
+def start_error_alerts(
+    polls: DataFrame, out: str, checkpoint: str, available_now: bool = True, min_polls: int = ALERT_MIN_POLLS
+) -> StreamingQuery:
+    """Alerts, as polls arrive, for devices and 5-minute windows of event time
+    in which at least half of ``min_polls`` or more polls failed. An alert is
+    written again when its counts change, and withdrawn (``raised`` false) when
+    later polls succeed."""
     windows = (
         _located(polls)
         .groupBy("device_id", floor_time("creation_time", 300).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("polls"), F.count("error_code").alias("errors"))
     )
-    writer = windows.writeStream.outputMode("update").foreachBatch(changelog.writer(out))
-    return _start(writer, checkpoint, available_now)
+    empty = polls.sparkSession.createDataFrame([], _ALERTS)  # makes the folder, without a file
+    empty.write.mode("ignore").partitionBy(changelog.BATCH_COLUMN).parquet(out)
+    return _start(windows.writeStream.outputMode("update").foreachBatch(_write_alerts(out, min_polls)), checkpoint, available_now)
 
 
-def read_error_alerts(spark: SparkSession, out: str, min_polls: int = ALERT_MIN_POLLS) -> DataFrame:
-    """Windows where at least half of ``min_polls`` or more polls failed."""
-    current = changelog.read_current(spark, out, ["device_id", "window_start"])
-    return current.where((F.col("polls") >= min_polls) & (F.col("errors") * 2 >= F.col("polls"))).select(
+def read_error_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that hold."""
+    log = spark.read.schema(_ALERTS).parquet(out)
+    return changelog.latest_rows(log, ["device_id", "window_start"]).where("raised").select(
         "device_id",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),

@@ -3,6 +3,8 @@ table, scans pruned to the columns used, Python only in the archive scan."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from jobs import job
@@ -47,3 +49,25 @@ def test_time_filters_reach_the_poll_scan(spark, data_root):
     scans = [ln for ln in plan.splitlines() if "polls.parquet" in ln]
     assert scans
     assert all("IsNotNull(creation_time)" in ln for ln in scans)
+
+
+def test_pivot_count_counts_every_code_of_a_device(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = job("pivot_count")(spark, data_dir).toPandas().set_index("device_id")
+    polls = spark.read.parquet(f"{data_dir}/polls.parquet").select("device_id", "status_code").toPandas()
+    expected = polls[polls["status_code"].notna()].groupby(["device_id", "status_code"], dropna=False).size()
+    assert list(got.columns) == [f"status_{int(c)}" for c in sorted(polls["status_code"].dropna().unique())]
+    assert int(got.to_numpy().sum()) == int(expected.sum())
+    named = {(d, int(c)): n for (d, c), n in expected.items() if isinstance(d, str)}
+    assert all(got.loc[d, f"status_{c}"] == n for (d, c), n in named.items())
+
+
+def test_parse_timestamp_reads_both_spellings_and_nothing_else(spark, data_root):
+    rows = job("parse_timestamp")(spark, f"{data_root}/sf0.01").collect()
+    assert any(r["text"] and "T" in r["text"] for r in rows)
+    for r in rows:
+        try:
+            expected = datetime.fromisoformat(r["text"]) if r["text"] else None
+        except ValueError:
+            expected = None
+        assert r["creation_time"] == expected, r
