@@ -62,9 +62,9 @@ def test_pivot_count_counts_every_code_of_a_device(spark, data_root):
     assert all(got.loc[d, f"status_{c}"] == n for (d, c), n in named.items())
 
 
-def test_parse_timestamp_reads_both_spellings_and_nothing_else(spark, data_root):
+def test_parse_timestamp_reads_times_and_nothing_else(spark, data_root):
     rows = job("parse_timestamp")(spark, f"{data_root}/sf0.01").collect()
-    assert any(r["text"] and "T" in r["text"] for r in rows)
+    assert sum(r["creation_time"] is not None for r in rows) > 1000
     for r in rows:
         try:
             expected = datetime.fromisoformat(r["text"]) if r["text"] else None
