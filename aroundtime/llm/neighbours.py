@@ -117,10 +117,10 @@ def _best(lists: DataFrame, size: int) -> DataFrame:
 class _Comparisons:
     """Entries that would improve the lists of one part's nodes."""
 
-    def __init__(self, vectors: pd.DataFrame, size: int) -> None:
-        vectors = vectors.sort_values("node")
-        self.ids, self.unit = vectors["node"].to_numpy(), _units(vectors["unit"])
-        self.worst, self.size = vectors["worst"].to_numpy(), size
+    def __init__(self, vectors: list[tuple[np.ndarray, ...]], size: int) -> None:
+        ids, unit, worst = (np.concatenate(c) for c in zip(*vectors))
+        order = np.argsort(ids)
+        self.ids, self.unit, self.worst, self.size = ids[order], unit[order], worst[order], size
         self.found: list[tuple[np.ndarray, ...]] = []
 
     def add(self, work: pd.DataFrame, siblings: bool) -> None:
@@ -159,10 +159,12 @@ def _compared(batches: Iterable[pd.DataFrame], siblings: bool, size: int) -> Ite
                     yield current.best()
                 part, vectors, current = key, [], None
             given = rows["unit"].notna()
-            vectors.append(rows.loc[given, ["node", "unit", "worst"]])
+            if given.any():  # as arrays, which take half the memory of the rows
+                new = rows[given]
+                vectors.append((new["node"].to_numpy(), _units(new["unit"]), new["worst"].to_numpy(np.float32)))
             work = rows[~given]
             if len(work) and current is None:
-                current, vectors = _Comparisons(pd.concat(vectors), size), []
+                current, vectors = _Comparisons(vectors, size), []
             for _, same in work.groupby(work["near"].map(len)):
                 for start in range(0, len(same), 256):
                     current.add(same.iloc[start : start + 256], siblings)
