@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import NO_ERROR_LABEL, UNKNOWN_STATUS, code_text
 from aroundtime.functions.timecols import epoch_micros
+from aroundtime.operators.arrivals import latest_seen, next_seen, window_seen_sums
 from aroundtime.operators.pivot import (
     MAX_PIVOT_KEYS,
     PivotKeyError,
@@ -51,6 +52,10 @@ DEFAULT_WINDOWS: dict[str, tuple[int, int]] = {
 
 ANCHOR_COLUMNS = ["order_id", "device_id", "order_creation_time"]
 
+# Polls and status rows with this column (microseconds since 1970) count only
+# for orders created at or after it.
+SEEN_FROM = "seen_from"
+
 
 class OrderKeyError(ValueError):
     """order_id is NULL, or one order_id has rows that differ."""
@@ -91,6 +96,7 @@ def _poll_events(polls: DataFrame) -> DataFrame:
         "creation_time",
         "status_code",
         "error_code",
+        *[c for c in polls.columns if c == SEEN_FROM],
     )
 
 
@@ -104,7 +110,8 @@ def order_poll_pairs(
     """Every (order, poll) of the same device with offset in [lo, hi].
 
     Columns: the anchor columns, the poll's seq, creation_time, status_code,
-    error_code and ``_offset_us``.
+    error_code and ``_offset_us``. Polls with a ``seen_from`` pair only with
+    orders that see them.
     """
     pairs = interval_join(
         anchors.select(*ANCHOR_COLUMNS),
@@ -117,6 +124,8 @@ def order_poll_pairs(
         hi_us=hi_us,
         match_null_keys=match_null_keys,
     )
+    if SEEN_FROM in polls.columns:
+        pairs = pairs.where(F.col(SEEN_FROM) <= epoch_micros("order_creation_time")).drop(SEEN_FROM)
     return pairs.drop("_p_device")
 
 
@@ -293,7 +302,8 @@ def window_code_sums(
     for fam, col in (("status", status), ("error", error)):
         for i, c in enumerate(codes.get(fam, [])):
             measures[f"{fam}{i}"] = F.coalesce((col == F.lit(c)).cast("long"), F.lit(0))
-    return window_edge_sums(
+    seen = {"seen_from": SEEN_FROM} if SEEN_FROM in polls.columns else {}
+    return (window_seen_sums if seen else window_edge_sums)(
         anchors.select(*ANCHOR_COLUMNS),
         _poll_events(polls),
         anchor_id="order_id",
@@ -304,6 +314,7 @@ def window_code_sums(
         windows=windows,
         measures=measures,
         match_null_keys=match_null_keys,
+        **seen,
     )
 
 
@@ -479,6 +490,36 @@ def latest_status(
     )
 
 
+def seen_context(
+    anchors: DataFrame, polls: DataFrame, connectivity: DataFrame, match_null_keys: bool = True, tiebreak: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The nearest polls and the latest status among the rows that each order
+    sees (``seen_from``), with the columns the report takes from
+    ``nearest_polls`` and ``latest_status``."""
+    common = dict(
+        anchor_id="order_id",
+        anchor_key="device_id",
+        anchor_time="order_creation_time",
+        event_key="_device",
+        event_time="creation_time",
+        seen_from=SEEN_FROM,
+        match_null_keys=match_null_keys,
+    )
+    times = polls.select(F.col("device_id").alias("_device"), "creation_time", SEEN_FROM)
+    before = latest_seen(anchors, times, **common).select("order_id", F.col("match_time").alias("prev_poll_time"))
+    after = next_seen(anchors, times, **common).withColumnRenamed("match_time", "next_poll_time")
+    latest = latest_seen(
+        anchors,
+        connectivity.withColumnRenamed("device_id", "_device"),
+        tiebreak=F.col("seq") if tiebreak is None else tiebreak,
+        value=F.col("status"),
+        **common,
+    )
+    return before.join(after, "order_id", "left"), latest.select(
+        "order_id", F.col("match_time").alias("status_time"), F.col("value").alias("status")
+    )
+
+
 def status_runs(connectivity: DataFrame, tiebreak: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``run_start`` to each status row with a time: the time of the first
     row of the unbroken run of equal statuses (NULL equal to NULL) that ends
@@ -539,7 +580,15 @@ def order_context_report(
 
     ``check_keys`` first fails on a NULL order_id or an order_id whose rows
     differ (one extra aggregation job).
+
+    When both ``polls`` and ``connectivity`` carry ``seen_from``, each order's
+    values come only from the rows that it sees (``known.order_context_as_known``).
     """
+    as_seen = SEEN_FROM in polls.columns
+    if as_seen != (SEEN_FROM in connectivity.columns):
+        raise ValueError(f"both polls and connectivity need {SEEN_FROM}, or neither")
+    if as_seen and keep_ties:
+        raise ValueError("keep_ties repeats orders by all polls, not by those seen")
     if check_keys:
         check_order_key(orders)
     anchors = order_anchors(orders)
@@ -549,8 +598,12 @@ def order_context_report(
     # also where they occur in different windows.
     for names in key_names.values():
         check_clashes(sorted({n.removeprefix(f"{w}_") for n in names for w in windows if n.startswith(f"{w}_")}))
-    near = nearest_polls(anchors, polls, match_null_keys)
-    latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak).select(
+    if as_seen:
+        near, latest = seen_context(anchors, polls, connectivity, match_null_keys, status_tiebreak)
+    else:
+        near = nearest_polls(anchors, polls, match_null_keys)
+        latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak)
+    latest = latest.select(
         "order_id",
         F.col("status_time").alias("connectivity_time"),
         F.col("status").alias("_status"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["report", "orders", "devices", "quality", "graph", "primitives", "approx", "learning", "bundles", "trail"]
+MODULES = ["report", "orders", "devices", "quality", "graph", "primitives", "approx", "learning", "bundles", "trail", "known"]
 
 
 def job(name: str):

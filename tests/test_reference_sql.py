@@ -36,6 +36,7 @@ ODD_NAMES = [
     "report_column_stability",
     "order_event_trail",
     "report_settling_time",
+    "order_context_as_known",
 ]
 
 
