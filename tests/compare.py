@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("dispatches", "polls", "connectivity_log")
+TABLES = ("dispatches", "polls", "connectivity_log", "dispatch_acks")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["report", "orders", "devices", "quality", "graph", "primitives", "approx", "learning", "bundles", "trail", "known"]
+MODULES = ["report", "orders", "devices", "quality", "graph", "primitives", "approx", "learning", "bundles", "trail", "known", "history", "reachability", "delivery"]
 
 
 def job(name: str):

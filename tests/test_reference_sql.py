@@ -37,6 +37,8 @@ ODD_NAMES = [
     "order_event_trail",
     "report_settling_time",
     "order_context_as_known",
+    "device_state_history",
+    "order_delivery_delay",
 ]
 
 
