@@ -22,7 +22,7 @@ from aroundtime.sources.tables import read_table
 
 # Elements that hold no text to read, that have no end, and that begin a new
 # block of text.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe"}
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
 }
@@ -111,6 +111,7 @@ def text_blocks(html: str) -> list[Block]:
 PATH_SIZE, WORD_SIZE = 64, 16
 INPUTS = PATH_SIZE + WORD_SIZE + 4
 HIDDEN_SIZE = 24
+STEPS = 16_384  # blocks that are labelled at once, padding included
 
 
 def _signs(name: str) -> np.ndarray:
@@ -222,11 +223,16 @@ class Labeller:
 
     def label(self, pages: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For each page whether its blocks are main text. Pages of about the
-        same length are read together."""
+        same length are read together, as many as stay within ``STEPS`` once
+        they are padded to the longest."""
         out: list[np.ndarray] = [np.zeros(0, dtype=bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 128):
-            rows = order[start : start + 128]
+        start = 0
+        while start < len(order):
+            end = start + 1
+            while end < len(order) and (end + 1 - start) * len(pages[order[end]]) <= STEPS:
+                end += 1
+            rows, start = order[start:end], end
             logits, _ = self.logits(*padded([pages[i] for i in rows]))
             for k, i in enumerate(rows):
                 out[i] = logits[: len(pages[i]), k] > 0

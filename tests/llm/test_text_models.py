@@ -4,12 +4,13 @@ and pages made up for the tests."""
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from aroundtime.llm.language_id import identify_languages, language_prototypes
-from aroundtime.llm.main_text import extract_main_text, text_blocks, train_labeller
+from aroundtime.llm.main_text import INPUTS, extract_main_text, text_blocks, train_labeller
 from aroundtime.llm.toxicity import fit_on, score_toxicity
 
 SYLLABLES = {"aa": ["tho", "wer", "ing", "the"], "bb": ["sch", "eit", "ung", "der"], "cc": ["ció", "ado", "los", "que"]}
@@ -96,6 +97,23 @@ def test_main_text_of_a_page(spark, labeller, around):
     assert extract_main_text(pages.where("false"), labeller).count() == 0
 
 
+def test_formulas_stay_in_their_sentence():
+    assert [b.text for b in text_blocks("<p>Let <math><mi>x</mi>=3</math> hold.<svg><text>icon</text></svg>")] == ["Let x=3 hold."]
+
+
+def test_very_long_pages_are_labelled_in_little_memory(labeller):
+    """Short pages beside one of 20,000 blocks get the labels they get alone."""
+    drawn = np.random.default_rng(5)
+    pages = [drawn.normal(0, 0.5, (n, INPUTS)).astype(np.float32) for n in (3, 40, 0, 700, 20_000, *[9] * 60)]
+    tracemalloc.start()
+    together = labeller.label(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    for page, labels in zip(pages, together):
+        assert np.array_equal(labels, labeller.label([page])[0])
+
+
 def test_blocks_of_malformed_html():
     assert [b.text for b in text_blocks("<p>a<p>b</div></b><br>c <!-- x --> d<td>e < f")] == ["a", "b", "c d", "e < f"]
     assert text_blocks("") == []
