@@ -16,7 +16,8 @@ the history before each bucket with a *carry row*:
 
 The result equals the unbucketed window for ``max``, ``min``, ``sum`` and the
 previous row's value, with one full shuffle of the data and a second pass over
-it that is aggregated map-side.
+it that is aggregated map-side. The values to aggregate are worked out on both
+sides of the shuffle rather than sent through it.
 """
 
 from __future__ import annotations
@@ -91,26 +92,18 @@ def running_window(
     located = df.where(F.col(time_col).isNotNull())
     if "_rw_b" not in df.columns:
         located = located.withColumn("_rw_b", bucket_of(epoch_micros(time_col), bucket_seconds))
-    data = (
-        located
-        .withColumns(
-            {
-                f"_rw_v_{s.name}": (F.struct(s.expr.alias("v")) if s.kind == "prev" else s.expr)
-                for s in specs
-            }
-        )
-    )
+    values = {s.name: F.struct(s.expr.alias("v")) if s.kind == "prev" else s.expr for s in specs}
 
     order_key = F.struct(*[F.col(c) for c in [time_col, *tiebreak]])
     summary_aggs = []
     for s in specs:
-        v = F.col(f"_rw_v_{s.name}")
+        v = values[s.name]
         if s.kind == "prev":
             last_of = F.min_by if s.reverse else F.max_by
             summary_aggs.append(last_of(v, order_key).alias(s.name))
         else:
             summary_aggs.append(_AGG[s.kind](v).alias(s.name))
-    summary = data.groupBy(*keys, "_rw_b").agg(*summary_aggs)
+    summary = located.groupBy(*keys, "_rw_b").agg(*summary_aggs)
 
     carry_cols = []
     for s in specs:
@@ -122,7 +115,8 @@ def running_window(
             carry_cols.append(_AGG[s.kind](s.name).over(earlier).alias(f"_rw_c_{s.name}"))
     carry = summary.select(*keys, "_rw_b", *carry_cols, F.lit(True).alias("_rw_carry"))
 
-    rows = data.withColumn("_rw_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    rows = located.withColumn("_rw_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    rows = rows.repartition(*keys, "_rw_b")
     outs = {}
     for s in specs:
         direction = (lambda c: F.col(c).desc()) if s.reverse else (lambda c: F.col(c).asc())
@@ -134,13 +128,13 @@ def running_window(
         )
         # The carry row holds the history before the bucket (in this spec's
         # direction); real rows hold their own value.
-        v = F.when(F.col("_rw_carry"), F.col(f"_rw_c_{s.name}")).otherwise(F.col(f"_rw_v_{s.name}"))
+        v = F.when(F.col("_rw_carry"), F.col(f"_rw_c_{s.name}")).otherwise(values[s.name])
         if s.kind == "prev":
             outs[s.name] = F.lag(v).over(in_bucket)
         else:
             frame = in_bucket.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
             outs[s.name] = _AGG[s.kind](v).over(frame)
-    helper = ["_rw_carry", *[f"_rw_v_{s.name}" for s in specs], *[f"_rw_c_{s.name}" for s in specs]]
+    helper = ["_rw_carry", *[f"_rw_c_{s.name}" for s in specs]]
     if not keep_bucket:
         helper.append("_rw_b")
     return rows.withColumns(outs).where(~F.col("_rw_carry")).drop(*helper)

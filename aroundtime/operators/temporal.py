@@ -92,6 +92,7 @@ def asof_join(
     event_time: str,
     direction: str,
     values: Mapping[str, Column] | None = None,
+    least: Column | None = None,
     match_null_keys: bool = True,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
@@ -99,14 +100,15 @@ def asof_join(
     at or after (``forward``) the anchor time, or both (``both``), with
     per-time aggregates of the events.
 
-    Events are first grouped by (key, time); ``values`` are aggregate
+    With ``values`` events are first grouped by (key, time); they are aggregate
     expressions over the events sharing that time (for example a count of
     tied rows, or ``min_by(status, seq)`` to break ties by sequence). The
     result has one row per anchor with a non-NULL time: ``anchor_id`` and a
     struct column ``backward`` and/or ``forward`` holding ``match_time``
     (NULL when no event qualifies) and one field per value. Equality counts
     on both sides; there is no distance limit. ``both`` shares one shuffle
-    between the two directions.
+    between the two directions. ``least``, a whole number of each event, adds the
+    field ``least``: its smallest value at that time, found without grouping.
 
     Anchors with a NULL time, and with ``match_null_keys=False`` a NULL key,
     are left out; callers left-join the result to their anchors.
@@ -114,13 +116,12 @@ def asof_join(
     if direction not in ("backward", "forward", "both"):
         raise ValueError("direction must be 'backward', 'forward' or 'both'")
     values = dict(values or {})
+    if values and least is not None:
+        raise ValueError("give either values or least")
     ev = with_key(events.where(F.col(event_time).isNotNull()), event_key, "_aj", match_null_keys)
-    grouped = ev.groupBy("_aj_k", "_aj_kn", F.col(event_time).alias("_aj_t"))
-    ev = (
-        grouped.agg(*[expr.alias(name) for name, expr in values.items()])
-        if values
-        else grouped.agg(F.count(F.lit(1)).alias("_aj_n")).drop("_aj_n")
-    )
+    ev = ev.withColumn("_aj_t", F.col(event_time))
+    if values:
+        ev = ev.groupBy("_aj_k", "_aj_kn", "_aj_t").agg(*[expr.alias(f"_aj_v_{name}") for name, expr in values.items()])
     # Events sort before anchors at equal time in both directions, so "at or
     # before" and "at or after" both include them.
     ev = ev.select(
@@ -129,7 +130,8 @@ def asof_join(
         "_aj_t",
         F.lit(0).alias("_aj_kind"),
         F.lit(None).cast(anchors.schema[anchor_id].dataType).alias("_aj_id"),
-        F.struct(F.col("_aj_t").alias("match_time"), *[F.col(n) for n in values]).alias("_aj_v"),
+        *[f"_aj_v_{name}" for name in values],
+        *([] if least is None else [least.cast("long").alias("_aj_least")]),
     )
     an = with_key(anchors.where(F.col(anchor_time).isNotNull()), anchor_key, "_aj", match_null_keys)
     an = an.select(
@@ -138,23 +140,32 @@ def asof_join(
         F.col(anchor_time).alias("_aj_t"),
         F.lit(1).alias("_aj_kind"),
         F.col(anchor_id).alias("_aj_id"),
-        F.lit(None).cast(ev.schema["_aj_v"].dataType).alias("_aj_v"),
     )
+    fields = [F.col("_aj_t").alias("match_time"), *[F.col(f"_aj_v_{name}").alias(name) for name in values]]
+    before, after = [], []
+    if least is not None:  # the smallest number is the greatest with its sign turned
+        number = F.col("_aj_least")
+        before = [number.isNotNull().alias("given"), (-number).alias("least")]
+        after = [number.isNull().alias("missing"), number.alias("least")]
+    is_event = F.col("_aj_kind") == 0
     specs = []
     if direction in ("backward", "both"):
-        specs.append(Running("backward", "max", F.col("_aj_v")))
+        specs.append(Running("backward", "max", F.when(is_event, F.struct(*fields, *before))))
     if direction in ("forward", "both"):
-        specs.append(Running("forward", "min", F.col("_aj_v"), reverse=True))
+        specs.append(Running("forward", "min", F.when(is_event, F.struct(*fields, *after)), reverse=True))
     carried = running_window(
-        ev.unionByName(an),
+        ev.unionByName(an, allowMissingColumns=True),
         keys=["_aj_k", "_aj_kn"],
         time_col="_aj_t",
         peers=["_aj_kind"],
         specs=specs,
         bucket_seconds=bucket_seconds,
     )
+    found = {s.name: F.col(s.name) for s in specs}
+    if before and "backward" in found:
+        found["backward"] = F.col("backward").withField("least", -F.col("backward.least"))
     return carried.where(F.col("_aj_kind") == 1).select(
-        F.col("_aj_id").alias(anchor_id), *[s.name for s in specs]
+        F.col("_aj_id").alias(anchor_id), *[c.alias(name) for name, c in found.items()]
     )
 
 

@@ -301,7 +301,7 @@ def orders_dispatched_blind_job(spark: SparkSession, data_dir: str) -> DataFrame
 def tied_nearest_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose previous or next poll time is shared by several poll rows."""
     anchors = _anchors(spark, data_dir)
-    near = nearest_polls(anchors, read_table(spark, data_dir, "polls"))
+    near = nearest_polls(anchors, read_table(spark, data_dir, "polls"), ties=True)
     return near.where((F.col("prev_ties") > 1) | (F.col("next_ties") > 1)).select(
         "order_id",
         "prev_poll_time",

@@ -415,9 +415,9 @@ def _pair_window_counts(
     return out, key_names
 
 
-def nearest_polls(anchors: DataFrame, polls: DataFrame, match_null_keys: bool = True) -> DataFrame:
-    """Per order with a time: prev/next poll time and how many poll rows share
-    each of those exact times (0 when there is none)."""
+def nearest_polls(anchors: DataFrame, polls: DataFrame, match_null_keys: bool = True, ties: bool = False) -> DataFrame:
+    """Per order with a time: prev/next poll time and, with ``ties``, how many
+    poll rows share each of those exact times (0 when there is none)."""
     ev = polls.select(F.col("device_id").alias("_p_device"), "creation_time")
     common = dict(
         anchor_id="order_id",
@@ -425,17 +425,16 @@ def nearest_polls(anchors: DataFrame, polls: DataFrame, match_null_keys: bool =
         anchor_time="order_creation_time",
         event_key="_p_device",
         event_time="creation_time",
-        values={"ties": F.count(F.lit(1))},
+        values={"ties": F.count(F.lit(1))} if ties else None,
         match_null_keys=match_null_keys,
     )
     both = asof_join(anchors.select(*ANCHOR_COLUMNS), ev, direction="both", **common)
-    return both.select(
-        "order_id",
-        F.col("backward.match_time").alias("prev_poll_time"),
-        F.coalesce(F.col("backward.ties"), F.lit(0)).cast("long").alias("prev_ties"),
-        F.col("forward.match_time").alias("next_poll_time"),
-        F.coalesce(F.col("forward.ties"), F.lit(0)).cast("long").alias("next_ties"),
-    )
+    columns = ["order_id"]
+    for side, name in (("backward", "prev"), ("forward", "next")):
+        columns.append(F.col(f"{side}.match_time").alias(f"{name}_poll_time"))
+        if ties:
+            columns.append(F.coalesce(F.col(f"{side}.ties"), F.lit(0)).cast("long").alias(f"{name}_ties"))
+    return both.select(*columns)
 
 
 def _status_values(tiebreak: Column, extra: Mapping[str, Column] | None = None) -> dict[str, Column]:
@@ -601,7 +600,7 @@ def order_context_report(
     if as_seen:
         near, latest = seen_context(anchors, polls, connectivity, match_null_keys, status_tiebreak)
     else:
-        near = nearest_polls(anchors, polls, match_null_keys)
+        near = nearest_polls(anchors, polls, match_null_keys, ties=keep_ties)
         latest = latest_status(anchors, connectivity, match_null_keys, status_tiebreak)
     latest = latest.select(
         "order_id",
