@@ -19,10 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aroundtime.config import stable
 from aroundtime.functions.labels import KNOWN_ERROR_CODES, NO_ERROR_LABEL
 from aroundtime.functions.timecols import floor_time, micros_between, minutes_between
 from aroundtime.plans.devices import poll_time_gaps
-from aroundtime.plans.report import order_context_report
+from aroundtime.plans.report import distinct_orders, order_context_report
 from aroundtime.sources.tables import load_dataset, read_table
 
 log = logging.getLogger(__name__)
@@ -145,7 +146,8 @@ def missed_order_model(report: DataFrame) -> tuple[DataFrame, float | None]:
     Returns the scores (order_id, held_out, p_missed) and the area under the
     ROC curve on the labeled held-out orders (None if they hold one class).
     """
-    feats = order_features(report)
+    # Fitting, testing and scoring each read the features; the report is made once.
+    feats = stable(order_features(report))
     label = F.when(F.col("outcome") == "MISSED", 1.0).when(
         F.col("outcome").isin("DELIVERED", "CANCELLED"), 0.0
     )
@@ -176,9 +178,8 @@ def missed_order_model_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missed-order model's held-out area under the ROC curve, with the
     number of labeled orders it was trained and evaluated on (one row)."""
     dispatches, polls, connectivity = load_dataset(spark, data_dir)
-    report = order_context_report(dispatches, polls, connectivity)
-    scores, auc = missed_order_model(report)
-    labeled = report.select(
+    _, auc = missed_order_model(order_context_report(dispatches, polls, connectivity))
+    labeled = distinct_orders(dispatches).select(
         "order_id", F.col("outcome").isin("MISSED", "DELIVERED", "CANCELLED").alias("_labeled")
     ).where("_labeled")
     counts = labeled.agg(

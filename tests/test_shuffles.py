@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aroundtime.operators.temporal import asof_join
+from aroundtime.plans.learning import missed_order_model
 from aroundtime.plans.report import nearest_polls, order_context_report
 
 START = datetime(2024, 5, 1, 12)
@@ -40,6 +41,12 @@ def tables(spark):
     )
 
 
+def test_model_reads_its_features_instead_of_the_report(tables):
+    scores, auc = missed_order_model(order_context_report(*tables))
+    assert auc is not None and scores.count() == 40
+    assert "Join" not in scores._jdf.queryExecution().toString()
+
+
 def test_nearest_polls(tables):
     orders, polls, _ = tables
     near = nearest_polls(orders, polls)
