@@ -13,6 +13,7 @@ from aroundtime.operators.temporal import asof_join
 from aroundtime.plans.known import order_context_as_known
 from aroundtime.plans.learning import missed_order_model
 from aroundtime.plans.report import nearest_polls, order_context_report
+from aroundtime.plans.trail import report_settling_time
 
 START = datetime(2024, 5, 1, 12)
 
@@ -59,6 +60,10 @@ def test_lookups_by_arrival(tables):
     assert shuffles(order_context_as_known(*tables, keys={"status": [], "error": []})) <= 27
 
 
+def test_settling_time(tables):
+    assert shuffles(report_settling_time(*tables)) <= 19
+
+
 def test_least_value_at_the_nearest_time(spark):
     events = [("a", at(1), 9), ("a", at(5), None), ("a", at(5), 4), ("a", at(5), 2), ("a", at(9), 7), ("a", at(9), None), ("b", at(3), None)]
     anchors = [(1, "a", at(6)), (2, "a", at(5)), (3, "b", at(3)), (4, "c", at(1)), (5, "a", at(0))]
