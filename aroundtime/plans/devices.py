@@ -9,7 +9,7 @@ with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aroundtime.functions.labels import KNOWN_ERROR_CODES, OFFLINE, ONLINE
@@ -108,8 +108,8 @@ def device_poll_gap_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_from_times(times: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
-    """Sessions over per-device distinct times (columns device_id,
-    creation_time, n, n_err): cut where consecutive times are more than
+    """Sessions over per-device times (columns device_id, creation_time, n,
+    n_err; a time may stand in several rows): cut where consecutive times are more than
     ``gap_us`` apart."""
     with_prev = running_window(
         times,
@@ -126,22 +126,24 @@ def sessions_from_times(times: DataFrame, gap_us: int = SESSION_GAP_US) -> DataF
             F.col("creation_time"),
         ),
     ).drop("_prev")
-    labelled = running_window(
-        starts,
-        keys=["device_id"],
-        time_col="creation_time",
-        specs=[Running("session_start", "max", F.col("_start"))],
+    # The rows of each hour are joined into parts of sessions first. A part that
+    # doesn't begin in its hour belongs to the latest session begun before.
+    hour = Window.partitionBy("device_id", "_rw_b").orderBy("creation_time")
+    parts = starts.withColumn("_start", F.max("_start").over(hour)).groupBy("device_id", "_rw_b", "_start").agg(
+        F.max("creation_time").alias("session_end"), F.sum("n").alias("polls"), F.sum("n_err").alias("error_polls")
     )
-    return labelled.groupBy("device_id", "session_start").agg(
-        F.max("creation_time").alias("session_end"),
-        F.sum("n").cast("long").alias("polls"),
-        F.sum("n_err").cast("long").alias("error_polls"),
+    device = Window.partitionBy("device_id").orderBy("_rw_b", F.col("_start").asc_nulls_first())
+    return parts.withColumn("session_start", F.max("_start").over(device)).groupBy("device_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("polls").cast("long").alias("polls"),
+        F.sum("error_polls").cast("long").alias("error_polls"),
     )
 
 
 def device_sessions(polls: DataFrame) -> DataFrame:
     """App sessions per device, split by more than ten minutes of silence."""
-    return sessions_from_times(distinct_poll_times(polls))
+    failed = F.col("error_code").isNotNull().cast("int")
+    return sessions_from_times(_located(polls).select("device_id", "creation_time", F.lit(1).alias("n"), failed.alias("n_err")))
 
 
 def device_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aroundtime.operators.temporal import asof_join
+from aroundtime.plans.devices import device_sessions
 from aroundtime.plans.known import order_context_as_known
 from aroundtime.plans.learning import missed_order_model
 from aroundtime.plans.report import nearest_polls, order_context_report
@@ -56,6 +57,10 @@ def test_nearest_polls(tables):
     assert shuffles(near) <= 3
 
 
+def test_sessions(tables):
+    assert shuffles(device_sessions(tables[1])) <= 4
+
+
 def test_lookups_by_arrival(tables):
     assert shuffles(order_context_as_known(*tables, keys={"status": [], "error": []})) <= 27
 
