@@ -8,8 +8,9 @@ to the lists of the nearest vectors found, until none of them is new.
 
 The lists start from cells of a few random partitions of space. In each round
 a task takes a part of the lists and asks for the vectors that they name, each
-once, so a vector travels to a task at most once a round. Vectors are compared
-in half precision; results carry exact scores.
+once, so a vector travels to a task at most once a round. There are only more
+parts than ``PARTS`` where a task could not hold the vectors of its part.
+Vectors are compared in half precision; results carry exact scores.
 """
 
 from __future__ import annotations
@@ -21,17 +22,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aroundtime.config import stable
+from aroundtime.config import measured
 from aroundtime.llm.groups import sorted_units
 from aroundtime.sources.tables import read_table
 
 NEIGHBOURS = 48  # in a list of the graph
 TREES = 4  # random partitions that the lists start from
 CELL = 2048  # vectors compared with each other in a cell, at most about
-PART = 16_384  # lists that a task works on with one set of vectors
+PARTS = 8  # of the lists or searches, at least; a task works on one part at a time
+PART = 800_000  # vectors that a task holds for its part, about
+FOUND = 4_000_000  # entries that a task collects before it passes them on
 CHANGING = 0.15  # the graph is finished when a smaller share of its entries is new
 POOL = 64  # nearest vectors that a search keeps, and visits
-SEARCH_PART = 512  # searches that a task works on with one set of vectors
 
 LISTS = "node long, near array<long>, score array<float>, fresh array<boolean>"
 
@@ -122,6 +124,7 @@ class _Comparisons:
         order = np.argsort(ids)
         self.ids, self.unit, self.worst, self.size = ids[order], unit[order], worst[order], size
         self.found: list[tuple[np.ndarray, ...]] = []
+        self.count = 0
 
     def add(self, work: pd.DataFrame, siblings: bool) -> None:
         """Compare each row's node with the row's other nodes, or ``siblings``:
@@ -138,13 +141,12 @@ class _Comparisons:
         better = (score > self.worst[targets][:, :, None]) & (targets[:, :, None] != members[:, None, :]) & useful
         row, i, j = np.nonzero(better)
         self.found.append((self.ids[targets[row, i]], self.ids[members[row, j]], score[row, i, j]))
-        if sum(len(f[0]) for f in self.found) > 4_000_000:
-            best = self.best()
-            node = np.repeat(best["node"].to_numpy(), best["near"].map(len))
-            self.found = [(node, np.concatenate(best["near"].to_numpy()), np.concatenate(best["score"].to_numpy()))]
+        self.count += len(row)
 
     def best(self) -> pd.DataFrame:
+        """The best entries found since the last call."""
         target, near, score = (np.concatenate(c) for c in zip(*self.found))
+        self.found, self.count = [], 0
         return _lists(target, near, score, np.ones(len(target), dtype=bool), self.size)
 
 
@@ -155,7 +157,7 @@ def _compared(batches: Iterable[pd.DataFrame], siblings: bool, size: int) -> Ite
     for batch in batches:
         for key, rows in batch.groupby("part", sort=False):
             if key != part:
-                if current:
+                if current and current.found:
                     yield current.best()
                 part, vectors, current = key, [], None
             given = rows["unit"].notna()
@@ -168,10 +170,21 @@ def _compared(batches: Iterable[pd.DataFrame], siblings: bool, size: int) -> Ite
             for _, same in work.groupby(work["near"].map(len)):
                 for start in range(0, len(same), 256):
                     current.add(same.iloc[start : start + 256], siblings)
-    if current:
+                    if current.count > FOUND:
+                        yield current.best()
+    if current and current.found:
         yield current.best()
 
 
+def _parts(entries: int, nodes: int) -> int:
+    """In how many parts to take lists with ``entries`` entries in all, so
+    that a part names about ``PART`` of the ``nodes`` at most."""
+    if nodes <= PART:
+        return PARTS
+    # Of n nodes, e entries at random name n * (1 - exp(-e / n)).
+    return max(PARTS, int(np.ceil(entries / nodes / -np.log1p(-PART / nodes))))
+
+
 def _worst(size: int) -> Column:
     """The score that a new entry has to beat."""
     return F.when(F.size("score") >= size, F.array_min("score")).otherwise(F.lit(-2.0)).cast("float").alias("worst")
@@ -200,19 +213,21 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     started = placed.repartition("_unit").sortWithinPartitions("_unit").mapInPandas(
         lambda batches: _within_cells(batches, neighbours), LISTS
     )
-    graph = stable(_best(started, neighbours))
-    part = F.pmod(F.xxhash64("node"), F.lit(-(-count // PART) or 1)).alias("part")
+    graph = measured(_best(started, neighbours))
+    part = F.pmod(F.xxhash64("node"), F.lit(_parts(count * (neighbours + 1), count))).alias("part")
     while (graph.agg(F.avg(F.size(F.filter("fresh", lambda f: f)) / F.size("fresh"))).first()[0] or 0) > CHANGING:
         seen = graph.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
-        graph = stable(_improved(seen, graph.select(part, "node", "near", "fresh"), vectors, True, neighbours))
+        graph = measured(_improved(seen, graph.select(part, "node", "near", "fresh"), vectors, True, neighbours))
     return graph
 
 
 def search(graph: DataFrame, vectors: DataFrame, nodes: DataFrame, pool: int = POOL) -> DataFrame:
     """For each of ``nodes`` (node) the nearest that a greedy search finds."""
-    part = F.pmod(F.xxhash64("node"), F.lit(-(-nodes.count() // SEARCH_PART) or 1)).alias("part")
+    # A search visits at most its whole pool in a round, and asks for each list there.
+    entries = nodes.count() * pool * (NEIGHBOURS + 1)
+    part = F.pmod(F.xxhash64("node"), F.lit(_parts(entries, vectors.count()))).alias("part")
     every = F.transform("near", lambda _: F.lit(True)).alias("fresh")
-    found = stable(graph.join(nodes, "node", "left_semi").select("node", "near", "score", every))
+    found = measured(graph.join(nodes, "node", "left_semi").select("node", "near", "score", every))
     while True:
         visits = found.select("node", F.explode(F.arrays_zip("near", "fresh")).alias("to")).where("to.fresh")
         if visits.isEmpty():
@@ -220,7 +235,7 @@ def search(graph: DataFrame, vectors: DataFrame, nodes: DataFrame, pool: int = P
         lists = graph.select(F.col("node").alias("_at"), "near")
         work = visits.join(lists, F.col("to.near") == F.col("_at")).select(part, "node", "near")
         seen = found.withColumn("fresh", F.transform("fresh", lambda _: F.lit(False)))
-        found = stable(_improved(seen, work, vectors, False, pool))
+        found = measured(_improved(seen, work, vectors, False, pool))
 
 
 def _dot(a: str, b: str) -> Column:
@@ -243,10 +258,10 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 5, id_col: str
     source = source.where(usable & F.exists("vector", lambda x: x != 0))
     # Of each group of equal vectors the k + 1 smallest ids can be in a result.
     rank = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    copies = stable(source.select("vec_id", "vector", rank.alias("place")).where(F.col("place") <= k + 1).distinct())
+    copies = measured(source.select("vec_id", "vector", rank.alias("place")).where(F.col("place") <= k + 1).distinct())
     first = copies.where("place = 1").select(F.col("vec_id").alias("node"), "vector")
     bits = max(1, int(np.ceil(np.log2(max(1, 2 * first.count() / CELL)))))
-    vectors = stable(first.mapInPandas(lambda b: _prepare(b, bits), "node long, unit binary, cells array<long>"))
+    vectors = measured(first.mapInPandas(lambda b: _prepare(b, bits), "node long, unit binary, cells array<long>"))
 
     asked = source.where("asked").select(F.col("vec_id").alias("query_id"), "vector")
     asked = asked.join(first, "vector").select("query_id", "node", F.col("vector").alias("_q")).distinct()

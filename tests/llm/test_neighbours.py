@@ -57,3 +57,24 @@ def test_recall_of_descent_and_search(spark, monkeypatch):
     hits = {(r["query_id"], r["vec_id"]) for r in got}
     want = {(q, i) for q in range(0, 4000, 50) for i, _ in exact(vectors, q)}
     assert len(got) == 400 and len(hits & want) >= 0.95 * len(want)
+
+
+def test_rounds_do_not_inflate_estimates(spark, monkeypatch):
+    """The optimizer's size of the lists stays near their true size, however many rounds made them."""
+    monkeypatch.setattr(neighbours, "CELL", 128)
+    vectors = table(spark, np.random.default_rng(6).normal(size=(1000, 16)).tolist())
+    vectors = vectors.select(F.col("vec_id").alias("node"), F.col("embedding").alias("vector"))
+    vectors = vectors.mapInPandas(lambda b: neighbours._prepare(b, 4), "node long, unit binary, cells array<long>")
+    graph = neighbours.neighbour_graph(vectors)
+    found = neighbours.search(graph, vectors, vectors.select("node").where("node % 50 = 0"))
+    for lists in (graph, found):
+        assert lists._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+
+
+def test_vectors_sent_grow_with_the_table():
+    """A vector goes to a bounded number of parts, and a part is bounded."""
+    for nodes in (1_000, 100_000, 700_000, 900_000, 10_000_000, 10**9):
+        parts = neighbours._parts(49 * nodes, nodes)
+        named = nodes * -np.expm1(-49 / parts)  # by a part, where entries are random
+        assert named <= 1.001 * neighbours.PART
+        assert parts * named <= 49 * nodes
