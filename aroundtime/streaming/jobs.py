@@ -15,6 +15,7 @@ state store provider for it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -50,22 +51,60 @@ def _located(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dedup
 
 
+_DAY = "received_day"
+_STORED_POLLS = (
+    "seq bigint, device_id string, creation_time timestamp_ntz, status_code int, error_code string, "
+    f"received_at timestamp_ntz, {_DAY} date, batch_id bigint, attempt bigint"
+)
+
+
+def _write_new_polls(out: str):
+    """Appends the polls of a batch that no earlier batch has written."""
+    day = F.col("received_at").cast("date")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        days = batch.groupBy(day.alias(_DAY)).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).collect()
+        if not days:
+            return
+        # Copies agree in received_at, too, so they can only lie in the same days.
+        timed = [r for r in days if r[_DAY] is not None]
+        same = F.col(_DAY).isNull() if len(timed) < len(days) else F.lit(False)
+        if timed:
+            first, last = min(r["first"] for r in timed), max(r["last"] for r in timed)
+            span = F.col("received_at").between(*(F.lit(str(t)).cast("timestamp_ntz") for t in (first, last)))
+            same = same | (F.col(_DAY).isin([r[_DAY] for r in timed]) & span)
+        written = spark.read.schema(_STORED_POLLS).parquet(out).where(same & (F.col("batch_id") < batch_id))
+        both = batch.select(*POLL_COLUMNS, F.lit(False).alias("_old")).unionByName(
+            written.select(*POLL_COLUMNS, F.lit(True).alias("_old"))
+        )
+        new = both.groupBy(*POLL_COLUMNS).agg(F.max("_old").alias("_old")).where(~F.col("_old")).drop("_old")
+        new = new.withColumn(_DAY, day).withColumn("attempt", F.lit(time.time_ns()).cast("long"))
+        changelog.writer(out, [_DAY, "attempt"])(new, batch_id)
+
+    return write
+
+
 def start_poll_dedup(polls: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct poll row once to the Parquet table ``out``.
 
-    Copies are exact, ``received_at`` included. The dedup state has no horizon:
-    files may land in any order, days late or as a backfill, and a poll that
-    was never seen before must not be lost. The state therefore grows with the
-    distinct polls; keep it in the RocksDB state store. The file sink commits
-    each batch once, so a restart neither repeats nor loses rows.
+    Copies are exact, ``received_at`` included. There is no horizon: files may
+    land in any order, days late or as a backfill, and a poll that was never
+    seen before must not be lost. The table itself is the memory of what was
+    written: it is partitioned by the day of ``received_at``, and a batch is
+    compared with the days that it holds, so neither the state in memory nor
+    the work for a batch grows with the history. When a batch is run again
+    after a failure, readers use its latest attempt only.
     """
-    deduped = polls.dropDuplicates(POLL_COLUMNS)
-    writer = deduped.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    empty = polls.sparkSession.createDataFrame([], _STORED_POLLS)  # makes the folder, without a file
+    empty.write.mode("ignore").partitionBy(_DAY, "attempt", changelog.BATCH_COLUMN).parquet(out)
+    return _start(polls.writeStream.foreachBatch(_write_new_polls(out)), checkpoint, available_now)
 
 
 def read_poll_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(POLL_SCHEMA).parquet(out)
+    log = spark.read.schema(_STORED_POLLS).parquet(out)
+    latest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").select(*POLL_COLUMNS)
 
 
 # ---------------------------------------------------------------- counts
