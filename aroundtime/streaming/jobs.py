@@ -16,24 +16,17 @@ state store provider for it.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from aroundtime.config import ship_by_value
-from aroundtime.functions.timecols import epoch_micros, floor_time, from_epoch_micros, micros_between
+from aroundtime.functions.timecols import floor_time, micros_between
+from aroundtime.plans.devices import SESSION_GAP_US
 from aroundtime.streaming import changelog
 from aroundtime.streaming.streams import POLL_SCHEMA
 
-ship_by_value(__name__)
-
 POLL_COLUMNS = [f.name for f in POLL_SCHEMA.fields]
-SESSION_GAP_US = 10 * 60 * 1_000_000
 LATE_LIMIT_US = 6 * 3_600_000_000
 ALERT_MIN_POLLS = 10
 
@@ -232,89 +225,82 @@ def read_late_poll_drop(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_STATE = StructType([StructField(n, ArrayType(LongType())) for n in ("starts", "ends", "polls", "errors")])
-SESSION_OUT = StructType(
-    [StructField("device_id", StringType())]
-    + [StructField(n, LongType()) for n in ("start_us", "end_us", "polls", "error_polls")]
+_SESSIONS = (
+    "device_id string, session_start timestamp_ntz, session_end timestamp_ntz, polls bigint, error_polls bigint, batch_id bigint"
 )
 
 
-def merge_sessions(sessions: list[list[int]], times: pd.DataFrame, gap_us: int) -> list[list[int]]:
-    """Add poll times (columns us, n, n_err) to sessions [start, end, polls,
-    errors]; a time within ``gap_us`` of a session joins it, and a time
-    within reach of two sessions merges them."""
-    for us, n, n_err in times.itertuples(index=False, name=None):
-        near = [s for s in sessions if s[0] - gap_us <= us <= s[1] + gap_us]
-        keep = [s for s in sessions if not (s[0] - gap_us <= us <= s[1] + gap_us)]
-        merged = [us, us, int(n), int(n_err)]
-        for s in near:
-            merged = [min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2], merged[3] + s[3]]
-        keep.append(merged)
-        sessions = sorted(keep)
-    return sessions
-
-
-def _sessionize(gap_us: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions: list[list[int]] = []
-        if state.exists:
-            starts, ends, polls, errors = state.get
-            sessions = [list(map(int, s)) for s in zip(starts, ends, polls, errors)]
-        frames = [b for b in batches]
-        rows = pd.concat(frames) if frames else pd.DataFrame(columns=["us", "err"])
-        times = (
-            rows.groupby("us")
-            .agg(n=("err", "size"), n_err=("err", "sum"))
-            .reset_index()
-            .sort_values("us")
-        )
-        sessions = merge_sessions(sessions, times, gap_us)
-        state.update(
-            (
-                [s[0] for s in sessions],
-                [s[1] for s in sessions],
-                [s[2] for s in sessions],
-                [s[3] for s in sessions],
+def merge_sessions(sessions: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Sessions (device_id, session_start, session_end, polls, error_polls,
+    ``new``) joined where at most ``gap_us`` lies between them.
+
+    Only sessions with a part that is ``new`` are returned, and for each older
+    one that went into a session with an earlier start a row without polls.
+    """
+    starts = sessions.groupBy("device_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("polls").alias("polls"),
+        F.sum("error_polls").alias("error_polls"),
+        F.max("new").alias("new"),
+        (~F.min("new")).alias("old"),
+    )
+    # A device has few sessions and stretches, however many its polls.
+    order = Window.partitionBy("device_id").orderBy("session_start")
+    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reach.isNull() | (micros_between(reach, "session_start") > F.lit(gap_us))
+    begun = starts.withColumn("_begun", F.when(apart, F.col("session_start")))
+    parts = begun.withColumn("_start", F.max("_begun").over(order))
+    row = ["session_start", "session_end", "polls", "error_polls"]
+    gone = F.struct("session_start", "session_end", F.lit(0).cast("long").alias("polls"), F.lit(0).cast("long").alias("error_polls"))
+    merged = parts.groupBy("device_id", "_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("polls").alias("polls"),
+        F.sum("error_polls").alias("error_polls"),
+        F.max("new").alias("new"),
+        F.collect_list(F.when(F.col("old") & (F.col("session_start") > F.col("_start")), gone)).alias("gone"),
+    )
+    now = F.array(F.struct(*[c.alias(n) for c, n in zip(map(F.col, ["_start", *row[1:]]), row)]))
+    return merged.where("new").select("device_id", F.inline(F.concat(now, "gone")))
+
+
+def _write_sessions(out: str, gap_us: int):
+    """Writes the sessions that a batch begins, lengthens or merges."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Polls of a device in the same stretch of time as long as the gap are never apart.
+        stretch = F.window("creation_time", f"{gap_us} microseconds")
+        new = (
+            _located(batch)
+            .groupBy("device_id", stretch)
+            .agg(
+                F.min("creation_time").alias("session_start"),
+                F.max("creation_time").alias("session_end"),
+                F.count(F.lit(1)).alias("polls"),
+                F.count("error_code").alias("error_polls"),
             )
+            .drop("window")
+            .withColumn("new", F.lit(True))
         )
-        yield pd.DataFrame(
-            {
-                "device_id": [key[0]] * len(sessions),
-                "start_us": [s[0] for s in sessions],
-                "end_us": [s[1] for s in sessions],
-                "polls": [s[2] for s in sessions],
-                "error_polls": [s[3] for s in sessions],
-            }
-        )
+        log = batch.sparkSession.read.schema(_SESSIONS).parquet(out).where(F.col("batch_id") < batch_id)
+        current = changelog.latest_rows(log, ["device_id", "session_start"]).where("polls > 0")
+        changelog.writer(out)(merge_sessions(new.unionByName(current.withColumn("new", F.lit(False))), gap_us), batch_id)
 
-    return update
+    return write
 
 
 def start_device_sessions(
     polls: DataFrame, out: str, checkpoint: str, gap_us: int = SESSION_GAP_US, available_now: bool = True
 ) -> StreamingQuery:
-    """Sessions per device (gap above ``gap_us`` cuts), kept as per-device
-    state of session summaries. Every batch rewrites the full session list
-    of each device it touched, so sessions merged by a late poll disappear
-    from the current table."""
-    rows = _located(polls).select(
-        "device_id",
-        epoch_micros("creation_time").alias("us"),
-        F.col("error_code").isNotNull().cast("long").alias("err"),
-    )
-    sessions = rows.groupBy("device_id").applyInPandasWithState(
-        _sessionize(gap_us), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = sessions.writeStream.outputMode("update").foreachBatch(changelog.writer(out))
-    return _start(writer, checkpoint, available_now)
+    """Sessions per device (a gap above ``gap_us`` cuts), merged when late polls
+    bridge them. The table of sessions is the job's state: the polls
+    of a batch are merged with the sessions written before, and only sessions
+    that change are written again. One that a late poll merges into an
+    earlier session is withdrawn by a row without polls."""
+    empty = polls.sparkSession.createDataFrame([], _SESSIONS)  # makes the folder, without a file
+    empty.write.mode("ignore").partitionBy(changelog.BATCH_COLUMN).parquet(out)
+    return _start(polls.writeStream.foreachBatch(_write_sessions(out, gap_us)), checkpoint, available_now)
 
 
 def read_device_sessions(spark: SparkSession, out: str) -> DataFrame:
-    current = changelog.read_current_groups(spark, out, ["device_id"])
-    return current.select(
-        "device_id",
-        from_epoch_micros("start_us").alias("session_start"),
-        from_epoch_micros("end_us").alias("session_end"),
-        "polls",
-        "error_polls",
-    )
+    log = spark.read.schema(_SESSIONS).parquet(out)
+    return changelog.latest_rows(log, ["device_id", "session_start"]).where("polls > 0")
