@@ -10,26 +10,30 @@ is calibrated for each language, which is recognised from the words too.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aroundtime.llm.sampling import held_out, sample_per_class
+from aroundtime.llm.sampling import held_out
 from aroundtime.llm.textblocks import WordBlock, word_blocks
 from aroundtime.sources.tables import read_table
 
-TRAINING_TEXTS = 4000  # of each label, at most
+TEXTS_TOGETHER = 4000  # labelled texts that train one copy of the network, about
 BUCKETS = 1 << 15
 SIZE = 16  # of a word vector
 FILTERS = 16  # of each width
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 6)  # letters
 BATCH = 64
-EPOCHS = 8  # at least; more where the texts are few
-STEPS = 200  # batches, at least
+TURNS = 3  # of training copies and averaging them
+STEPS = 240  # batches in all turns, at least: few texts come round several times a turn
+PIECE = 8192  # weights averaged together
+LOGIT_STEP = 1 / 1024
 FAMILIAR = 3  # texts that a word must stand in to get a vector
 SUREST = 3.0  # largest start value of a word's tie to a label
 TOXIC = 0.7  # score from which a text counts as toxic
@@ -50,10 +54,28 @@ class Classifier:
     filters: list[np.ndarray]  # per width: (width, SIZE, FILTERS)
     offsets: np.ndarray  # (widths, FILTERS)
     output: np.ndarray
-    bias: float = 0.0
+    bias: np.ndarray = field(default_factory=lambda: np.zeros(1, np.float32))
     language_words: np.ndarray = field(default_factory=lambda: np.zeros((BUCKETS, 1), np.float32))
     thresholds: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
+    def _trained(self) -> list[np.ndarray]:
+        return [self.embedding, *self.filters, self.offsets, self.output, self.bias]
+
+    def flat(self) -> np.ndarray:
+        """All weights that training changes, in one row."""
+        return np.concatenate([weights.ravel() for weights in self._trained()])
+
+    def add(self, change: np.ndarray) -> None:
+        """Add to each weight its number in ``change``, a row like ``flat``."""
+        start = 0
+        for weights in self._trained():
+            weights += change[start : start + weights.size].reshape(weights.shape)
+            start += weights.size
+
+    def vectors(self, buckets: np.ndarray) -> np.ndarray:
+        """The vector of each word."""
+        return sum(self.embedding[rows] for rows in buckets.T)
+
     def responses(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Each width's filter responses at each word; ``vectors`` ends in
         zero rows, so that windows may run over the end."""
@@ -72,7 +94,7 @@ class Classifier:
         text = np.repeat(np.arange(len(filled)), np.diff(first)[filled])
         place = np.arange(len(buckets)) + text * gap
         vectors = np.zeros((len(buckets) + gap * len(filled), SIZE), dtype=np.float32)
-        vectors[place] = self.embedding[buckets].sum(axis=1)
+        vectors[place] = self.vectors(buckets)
         starts = first[filled] - first[0]
         pooled = [np.maximum.reduceat(r[place], starts, axis=0) for r in self.responses(vectors)]
         out[filled] = np.maximum(np.concatenate(pooled, axis=1), 0) @ self.output + self.bias
@@ -94,15 +116,18 @@ class Classifier:
 def _step(model: Classifier, texts: Sequence[np.ndarray], labels: np.ndarray, speed: dict, rate: float) -> None:
     """One gradient step on a batch. Only the word windows that gave a maximum
     have a gradient, and so only their words' embeddings change."""
-    gap = np.zeros((WIDTHS[-1] - 1, SIZE), dtype=np.float32)
+    gap = WIDTHS[-1] - 1  # zero rows after each text
+    buckets = np.concatenate(texts)
+    lengths = np.array([len(t) for t in texts])
+    shift = np.arange(len(texts)) * gap
+    ends = np.cumsum(lengths) + shift
+    vectors = np.zeros((len(buckets) + gap * len(texts), SIZE), dtype=np.float32)
+    vectors[np.arange(len(buckets)) + np.repeat(shift, lengths)] = model.vectors(buckets)
     pooled = np.zeros((len(texts), len(WIDTHS), FILTERS), dtype=np.float32)
-    windows = [[] for _ in WIDTHS]  # per width: words under each maximum, and their vectors
-    for i, buckets in enumerate(texts):
-        vectors = np.concatenate((model.embedding[buckets].sum(axis=1), gap))
-        for w, response in enumerate(model.responses(vectors)):
-            best = response.argmax(axis=0)
-            pooled[i, w] = response[best, np.arange(FILTERS)]
-            windows[w].append((best, vectors))
+    windows = []  # per width: first row under each text's maxima
+    for w, response in enumerate(model.responses(vectors)):
+        windows.append(np.stack([response[a:b].argmax(axis=0) + a for a, b in zip(ends - lengths, ends)]))
+        pooled[:, w] = response[windows[w], np.arange(FILTERS)]
     flat = np.maximum(pooled, 0).reshape(len(texts), -1)
     error = (1 / (1 + np.exp(-(flat @ model.output + model.bias))) - labels) / len(texts)
     back = (error[:, None] * model.output).reshape(pooled.shape) * (pooled > 0)
@@ -115,12 +140,12 @@ def _step(model: Classifier, texts: Sequence[np.ndarray], labels: np.ndarray, sp
     touched, changes, kernels = [], [], []
     for w, width in enumerate(WIDTHS):
         kernel = np.zeros_like(model.filters[w])
-        for i, (best, vectors) in enumerate(windows[w]):
-            for k in range(width):
-                kernel[k] += vectors[best + k].T * back[i, w]
-                inside = (best + k < len(texts[i])) & (back[i, w] != 0)
-                touched.append(texts[i][best[inside] + k])
-                changes.append((model.filters[w][k] * back[i, w]).T[inside])
+        for k in range(width):
+            rows = windows[w] + k
+            kernel[k] = np.einsum("tfs,tf->sf", vectors[rows], back[:, w])
+            inside = (rows < ends[:, None]) & (back[:, w] != 0)
+            touched.append(buckets[(rows - shift[:, None])[inside]])
+            changes.append((model.filters[w][k].T * back[:, w, :, None])[inside])
         kernels.append(kernel)
     rows = np.concatenate(touched)
     distinct, place = np.unique(rows, return_inverse=True)
@@ -135,22 +160,24 @@ def _step(model: Classifier, texts: Sequence[np.ndarray], labels: np.ndarray, sp
     model.bias -= rate * float(error.sum())
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """The logit that separates the labels with the least weight of errors;
-    in the middle of the gap between the texts on its two sides."""
-    order = np.argsort(logits)
-    logits, labels, weights = logits[order], labels[order], weights[order]
-    missed = np.concatenate(([0], np.cumsum(weights * labels)))
-    wrong = np.concatenate((np.cumsum((weights * (1 - labels))[::-1])[::-1], [0]))
+def _threshold(steps: pd.DataFrame) -> float:
+    """The logit that separates the labels with the fewest errors, given the
+    ``toxic`` and ``clean`` texts at each ``step``; in the middle of the gap
+    between the texts on its two sides."""
+    steps = steps.groupby("step")[["toxic", "clean"]].sum()  # in order
+    logits = (steps.index.to_numpy() + 0.5) * LOGIT_STEP
+    missed = np.concatenate(([0], np.cumsum(steps["toxic"])))
+    wrong = np.concatenate((np.cumsum(steps["clean"][::-1])[::-1], [0]))
     edges = np.concatenate(([logits[0] - 2], logits, [logits[-1] + 2]))
     errors = missed + wrong
-    best = np.flatnonzero(errors <= errors.min() + 1e-9)
+    best = np.flatnonzero(errors == errors.min())
     widest = best[np.argmax(np.diff(edges)[best])]
     return float((edges[widest] + edges[widest + 1]) / 2)
 
 
-def _start_vectors(words: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Embeddings to start from, given the words of the texts to learn from.
+def _start_vectors(seen: np.ndarray, texts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Embeddings to start from, given in how many texts of each label every
+    word stands, and how many texts of each label there are.
 
     The first number of a vector says how surely the word or stem goes with
     one label: the signed root of its likelihood ratio over the texts, less
@@ -158,11 +185,8 @@ def _start_vectors(words: Sequence[np.ndarray], labels: np.ndarray, random: np.r
     ``FAMILIAR`` texts stay zero, as unseen ones do, so that single texts are
     not learned by heart.
     """
-    seen = np.zeros((2, BUCKETS))
-    for text, label in zip(words, labels):
-        seen[label, np.unique(text)] += 1
     total = seen.sum(axis=0)
-    share = np.bincount(labels, minlength=2)[:, None] / len(labels)
+    share = texts[:, None] / texts.sum()
     surprise = 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(total * share, 1e-9))).sum(axis=0)
     chance = 2 * np.log(max(2, np.count_nonzero(total)))
     signal = np.sqrt(np.maximum(surprise - chance, 0)) * np.sign(seen[1] - total * share[1])
@@ -172,10 +196,132 @@ def _start_vectors(words: Sequence[np.ndarray], labels: np.ndarray, random: np.r
     return vectors
 
 
-def fit(texts: Sequence[str], labels: np.ndarray, langs: Sequence[str], weights: np.ndarray) -> Classifier:
-    """Train on texts with labels 0 and 1. ``weights`` says how many texts of
-    the corpus each one stands for; a fifth of the texts is used only to
-    calibrate the thresholds."""
+def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, lang, toxic and words (embedding rows) of every labelled text
+    with a word. A fifth, ``checked``, only calibrates the thresholds. Texts
+    are dealt out and ordered by their id, however the files are split."""
+    marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    parts = max(1, -(-marked.count() // TEXTS_TOGETHER))
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, block in word_blocks(batch["text"].tolist()):
+                buckets = _buckets(block).astype(np.uint16)
+                words = [buckets[a:b].tobytes() for a, b in zip(block.first[:-1], block.first[1:])]
+                yield batch[["doc_id", "lang", "toxic"]].iloc[part].assign(words=words)
+
+    texts = docs.where("text is not null").join(marked, "doc_id").select("doc_id", "lang", "toxic", "text")
+    return (
+        texts.mapInPandas(run, "doc_id long, lang string, toxic int, words binary")
+        .where("length(words) > 0")
+        .withColumn("checked", F.pmod(F.xxhash64("doc_id", F.lit("checked")), F.lit(5)) == 0)
+        .repartition(parts, "doc_id")
+        .sortWithinPartitions("doc_id")
+    )
+
+
+def _unpacked(words: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(w, dtype=np.uint16).reshape(-1, 1 + len(PREFIXES)).astype(np.int32) for w in words]
+
+
+def _word_counts(texts: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """In how many taught texts of each label every word or stem stands, and
+    how often every word occurs in each language."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[tuple[int, str], np.ndarray] = {}
+        for batch in batches:
+            for lang, toxic, checked, words in zip(
+                batch["lang"], batch["toxic"], batch["checked"], _unpacked(batch["words"])
+            ):
+                if not checked:
+                    counts.setdefault((toxic, ""), np.zeros(BUCKETS, dtype=np.int64))[np.unique(words)] += 1
+                if lang is not None:
+                    spoken = counts.setdefault((-1, lang), np.zeros(BUCKETS, dtype=np.int64))
+                    spoken += np.bincount(words[:, 0], minlength=BUCKETS)
+        for (toxic, lang), found in counts.items():
+            rows = np.flatnonzero(found)
+            yield pd.DataFrame({"toxic": toxic, "lang": lang, "bucket": rows, "n": found[rows]})
+
+    counted = texts.select("lang", "toxic", "checked", "words").mapInPandas(run, "toxic int, lang string, bucket int, n long")
+    rows = counted.groupBy("toxic", "lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    seen, spoken = np.zeros((2, BUCKETS)), {}
+    for (toxic, lang), found in rows.groupby(["toxic", "lang"]):
+        into = seen[toxic] if toxic >= 0 else spoken.setdefault(lang, np.zeros(BUCKETS))
+        into[found["bucket"]] = found["n"]
+    return seen, spoken
+
+
+def _batches(labels: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Every text at least once, in batches with as many texts of each label;
+    those of the rarer label come round again."""
+    sides = [random.permutation(np.flatnonzero(labels == k)) for k in (0, 1)]
+    longest = max(map(len, sides))
+    together = np.stack([np.resize(side, longest) for side in sides if len(side)], axis=1)
+    for start in range(0, longest, BATCH // 2):
+        yield together[start : start + BATCH // 2].ravel()
+
+
+def _taught(model: Classifier, texts: DataFrame, turn: int) -> np.ndarray:
+    """How the weights change when every part of ``texts`` goes on learning
+    from ``model`` by itself: the mean over the parts that changed a weight."""
+
+    def learn(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId()
+        random = np.random.default_rng([5, turn, task])
+        own, speed = deepcopy(model), {}
+        for batch in batches:
+            labels, words = batch["toxic"].to_numpy(), _unpacked(batch["words"])
+            longest = max((labels == 0).sum(), (labels == 1).sum())
+            passes = -(-STEPS * BATCH // (2 * TURNS * longest))
+            for k in range(passes):
+                rate = 0.1 * (1 - (turn + k / passes) / TURNS)
+                for rows in _batches(labels, random):
+                    _step(own, [words[i] for i in rows], labels[rows].astype(np.float32), speed, rate)
+        change = own.flat() - model.flat()
+        pieces = [change[i : i + PIECE] for i in range(0, len(change), PIECE)]
+        yield pd.DataFrame({"task": task, "piece": range(len(pieces)), "change": pieces})
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        changes = np.stack(rows.sort_values("task")["change"].tolist())
+        change = changes.sum(axis=0) / np.maximum(1, np.count_nonzero(changes, axis=0))
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "change": [change.astype(np.float32)]})
+
+    changes = texts.select("toxic", "words").mapInPandas(learn, "task int, piece int, change array<float>")
+    means = changes.groupBy("piece").applyInPandas(mean, "piece int, change array<float>").toPandas()
+    return np.concatenate(means.sort_values("piece")["change"].tolist())
+
+
+def _calibrate(model: Classifier, texts: DataFrame) -> np.ndarray:
+    """The threshold of each language, from the number of texts of each label
+    at every logit, in steps of ``LOGIT_STEP``."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = _unpacked(batch["words"])
+            first = np.concatenate(([0], np.cumsum([len(w) for w in words])))
+            together = np.concatenate(words)
+            step = np.floor(model.logits(together, first) / LOGIT_STEP)
+            yield pd.DataFrame({"spoken": model.languages(together, first), "step": step, "toxic": batch["toxic"]})
+
+    judged = texts.select("toxic", "words").mapInPandas(run, "spoken int, step long, toxic int")
+    toxic = F.sum("toxic").alias("toxic")
+    steps = judged.groupBy("spoken", "step").agg(toxic, F.count_if(F.col("toxic") == 0).alias("clean")).toPandas()
+    thresholds = np.full(model.language_words.shape[1], _threshold(steps))
+    for k, own in steps.groupby("spoken"):
+        if min(own["toxic"].sum(), own["clean"].sum()) >= 20:
+            thresholds[k] = _threshold(own)
+    return thresholds
+
+
+def fit_on(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Train on all documents (doc_id, text, lang) that ``labels`` (doc_id,
+    toxic) marks.
+
+    Word counts and thresholds are sums over all these texts. The network
+    learns in ``TURNS``: each time every part of the texts trains a copy of
+    it, and the changes are averaged.
+    """
     random = np.random.default_rng(5)
     model = Classifier(
         embedding=np.zeros((BUCKETS, SIZE), dtype=np.float32),
@@ -183,60 +329,25 @@ def fit(texts: Sequence[str], labels: np.ndarray, langs: Sequence[str], weights:
         offsets=np.zeros((len(WIDTHS), FILTERS), dtype=np.float32),
         output=random.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32),
     )
-    words = []
-    for _, block in word_blocks(texts):
-        buckets = _buckets(block)
-        words += [buckets[a:b] for a, b in zip(block.first[:-1], block.first[1:])]
-    filled = np.array([len(w) > 0 for w in words], dtype=bool)
-    if not filled.any() or len(set(labels[filled])) < 2:
-        model.bias, model.output[:] = -20.0, 0
+    texts = _labelled_words(docs, labels).persist(StorageLevel.DISK_ONLY)
+    try:
+        sizes = {(r["toxic"], r["checked"]): r["count"] for r in texts.groupBy("toxic", "checked").count().collect()}
+        if len({toxic for toxic, _ in sizes}) < 2:
+            model.bias[:], model.output[:] = -20.0, 0
+            return model
+        seen, spoken = _word_counts(texts)
+        taught = np.array([sizes.get((k, False), 0) for k in (0, 1)])
+        if taught.all():
+            model.embedding = _start_vectors(seen, taught, random)
+            for turn in range(TURNS):
+                model.add(_taught(model, texts.where("not checked"), turn))
+        counts = np.stack([spoken[k] for k in sorted(spoken)] or [np.zeros(BUCKETS)], axis=1) + 1
+        model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+        any_checked = any(checked for _, checked in sizes)
+        model.thresholds = _calibrate(model, texts.where("checked") if any_checked else texts)
         return model
-    order = random.permutation(np.flatnonzero(filled))
-    checked, taught = order[: len(order) // 5], order[len(order) // 5 :]
-    model.embedding = _start_vectors([words[i] for i in taught], labels[taught], random)
-    speed: dict[str, np.ndarray] = {}
-    sides = [taught[labels[taught] == k] for k in (0, 1)]
-    steps = max(STEPS, EPOCHS * len(taught) // BATCH) if min(map(len, sides)) else 0
-    for step in range(steps):
-        batch = np.concatenate([random.choice(side, BATCH // 2) for side in sides])
-        _step(model, [words[i] for i in batch], labels[batch].astype(np.float32), speed, 0.1 * (1 - step / steps))
-
-    names = sorted({lang for lang in langs if lang is not None}) or [""]
-    counts = np.ones((BUCKETS, len(names)))
-    for lang, text in zip(langs, words):
-        if lang is not None:
-            counts[:, names.index(lang)] += np.bincount(text[:, 0], minlength=BUCKETS)
-    model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-
-    def judged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = np.concatenate(([0], np.cumsum([len(words[i]) for i in rows])))
-        together = np.concatenate([words[i] for i in rows])
-        return model.logits(together, first), model.languages(together, first)
-
-    checked = checked if len(checked) else taught
-    logits, spoken = judged(checked)
-    common = _threshold(logits, labels[checked], weights[checked])
-    model.thresholds = np.full(len(names), common)
-    for k in range(len(names)):
-        own = spoken == k
-        if min(labels[checked][own].sum(), (1 - labels[checked][own]).sum()) >= 20:
-            model.thresholds[k] = _threshold(logits[own], labels[checked][own], weights[checked][own])
-    return model
-
-
-def fit_on(docs: DataFrame, labels: DataFrame, texts_per_label: int = TRAINING_TEXTS) -> Classifier:
-    """Train on the documents (doc_id, text, lang) that ``labels`` (doc_id,
-    toxic) marks, at most about ``texts_per_label`` of each label."""
-    marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    chosen = sample_per_class(marked, "toxic", texts_per_label)
-    # The sample is bounded, so its ids go to the texts and no text is shuffled.
-    texts = docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("doc_id", "text", "lang", "toxic").toPandas().sort_values("doc_id")
-    toxic = rows["toxic"].to_numpy(dtype=np.int64)
-    share = {k: n / max(1, int((toxic == k).sum())) for k, n in totals.items()}
-    weights = np.array([share[k] for k in toxic], dtype=np.float64)
-    return fit(rows["text"].tolist(), toxic, rows["lang"].tolist(), weights)
+    finally:
+        texts.unpersist()
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

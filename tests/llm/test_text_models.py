@@ -61,6 +61,18 @@ def test_toxicity(spark):
     assert {x["predicted"] for x in score_toxicity(docs, untaught).collect()} == {0}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Word counts and thresholds are those of 10,000 texts made up here."""
+    docs = spark.range(10_000).selectExpr(
+        "id as doc_id", "if(id % 10 = 0, 'klumpf', if(id % 10 < 4, 'zorgle', 'mild')) as text", "'aa' as lang"
+    )
+    model = fit_on(docs, docs.selectExpr("doc_id", "int(text = 'klumpf') as toxic"))
+    common = np.sort(np.exp(model.language_words[:, 0].astype(float)))[-3:]
+    assert np.allclose(common * (10_000 + len(model.language_words)), [1001, 3001, 6001], rtol=1e-4)
+    predicted = score_toxicity(docs, model).where("predicted = 1")
+    assert predicted.join(docs, "doc_id").groupBy("text").count().collect() == [("klumpf", 1000)]
+
+
 @pytest.fixture(scope="module")
 def labeller():
     return train_labeller()
